@@ -70,10 +70,15 @@ def dense_ids(values: DataFrame, column: str, name: str = "id", start: int = 0)
     return out.select(column, (F.col(name) + F.lit(start)).cast("int").alias(name))
 
 
-def systematic_split(df: DataFrame, position: str = "i", ratio: int = 9, name: str = "split") -> DataFrame:
-    """Row ``i`` goes to test when ``i mod (ratio + 1) = 0``, otherwise to train."""
+def check_ratio(ratio: int) -> None:
+    """Train rows per test row must be an integer from 1 to 99."""
     if not isinstance(ratio, int) or isinstance(ratio, bool) or not 1 <= ratio <= 99:
         raise ValueError(f"ratio must be an integer from 1 to 99, got {ratio!r}")
+
+
+def systematic_split(df: DataFrame, position: str = "i", ratio: int = 9, name: str = "split") -> DataFrame:
+    """Row ``i`` goes to test when ``i mod (ratio + 1) = 0``, otherwise to train."""
+    check_ratio(ratio)
     return df.withColumn(
         name, F.when(F.pmod(F.col(position), F.lit(ratio + 1)) == 0, F.lit("test")).otherwise(F.lit("train"))
     )

@@ -285,3 +285,27 @@ def line_split_files(spark: SparkSession, tables_dir: str, ratio: int = 9, out_d
     for part in ("train", "test"):
         write_lines(split.where(F.col("split") == part).orderBy("i"), "value", f"{base}/{part}")
     return split.select(*DOC, "i", "split")
+
+
+# -- reference SQL (DuckDB, over the input tables registered as views) -------------------
+
+# Label lines ``name : a,b,c`` split into name and labels.
+LABEL_FILE_ROWS_SQL = """
+WITH l AS (
+  SELECT line_no, line, strpos(line, ' : ') AS sep FROM professions WHERE strpos(line, ' : ') > 0
+), r AS (
+  SELECT line_no, substr(line, 1, sep - 1) AS name, substr(line, sep + 3) AS rest FROM l
+)
+SELECT line_no, name,
+  CASE WHEN regexp_matches(rest, '^,+$') THEN CAST([] AS VARCHAR[])
+       ELSE string_split(regexp_replace(rest, ',+$', ''), ',') END AS labels
+FROM r
+"""
+
+# First label of each listed person's last label line.
+PRIMARY_PROFESSIONS_SQL = f"""
+SELECT name, arg_max(labels[1], line_no) AS label
+FROM ({LABEL_FILE_ROWS_SQL})
+WHERE len(labels) > 0 AND name IN (SELECT title FROM people_titles)
+GROUP BY name
+"""

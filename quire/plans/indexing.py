@@ -228,3 +228,16 @@ def count_index_rows(spark: SparkSession, tables_dir: str, key_mode: str = "tab"
     )
     labelled = cl.labelled_lines(cl.profession_bag_rows(spark, tables_dir)).select("value")
     return ix.read_index_lines(forward.unionByName(inverted).unionByName(labelled), key_mode)
+
+
+# -- reference SQL (DuckDB, over the input tables registered as views) -------------------
+
+# The title list as a set of exact lines.
+TITLE_LIST_SQL = "SELECT DISTINCT title AS value FROM people_titles"
+
+# Dump records cut off or delivered more than once.
+DUMP_RECORD_QUARANTINE_SQL = """
+SELECT dump_file, byte_offset, count(*) AS copies, bool_and(suffix(raw_xml, '</page>')) AS terminated
+FROM dump_pages GROUP BY dump_file, byte_offset
+HAVING count(*) > 1 OR NOT bool_and(suffix(raw_xml, '</page>'))
+"""

@@ -190,3 +190,106 @@ def review_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model.save(f"{base}/model")
     loaded = rc.FactorModel.load(spark, f"{base}/model")
     return rc.pair_error(encoded, loaded.predict_pairs(rc.distinct_pairs(encoded)))
+
+
+# -- reference SQL (DuckDB, over the input tables registered as views) -------------------
+
+_DECIMAL_RE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+# Parsed review blocks: product, user and rating from lines 0, 3 and 6 by position.
+REVIEW_RECORDS_SQL = f"""
+WITH b AS (
+  SELECT block_id, list_transform(string_split(block, chr(10)), lambda l: regexp_replace(l, chr(13) || '$', '')) AS ls
+  FROM review_blocks WHERE block IS NOT NULL
+), p AS (
+  SELECT block_id, ls[1] AS l0, ls[4] AS l3, ls[7] AS l6 FROM b
+  WHERE len(ls) >= 7 AND strpos(ls[1], chr(9)) > 0 AND strpos(ls[4], chr(9)) > 0 AND strpos(ls[7], chr(9)) > 0
+), v AS (
+  SELECT block_id, split_part(l0, chr(9), 2) AS product, split_part(l3, chr(9), 2) AS "user",
+         split_part(l6, chr(9), 2) AS score FROM p
+)
+SELECT block_id, product, "user", TRY_CAST(trim(score, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) AS rating
+FROM v
+WHERE product <> '' AND "user" <> '' AND score <> '' AND regexp_matches(score, '{_DECIMAL_RE}')
+  AND isfinite(TRY_CAST(trim(score, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE))
+"""
+
+# Reviews per product over the parsed review blocks.
+PRODUCT_REVIEW_COUNTS_SQL = f"SELECT product, count(*) AS n FROM ({REVIEW_RECORDS_SQL}) GROUP BY product"
+
+# Reviews and distinct products per reviewer.
+REVIEWER_COUNTS_SQL = (
+    f'SELECT "user", count(*) AS n, count(DISTINCT product) AS products FROM ({REVIEW_RECORDS_SQL}) GROUP BY "user"'
+)
+
+_NESTED_RE = r"^\(([^,()]*),\(([^,()]*),(.*)\)\)$"
+
+# Rating lines parsed in nested or flat style, with the reason a dropped line is dropped.
+RATING_LINES_PARSED_SQL = f"""
+WITH l AS (
+  SELECT line_id, line, coalesce(regexp_matches(line, '{_NESTED_RE}'), false) AS nested,
+         string_split(line, ',') AS parts
+  FROM rating_lines
+), f AS (
+  SELECT line_id, line, nested, len(parts) AS nf,
+    CASE WHEN nested THEN regexp_extract(line, '{_NESTED_RE}', 1) ELSE parts[1] END AS product,
+    CASE WHEN nested THEN regexp_extract(line, '{_NESTED_RE}', 2) ELSE parts[2] END AS "user",
+    CASE WHEN nested THEN regexp_extract(line, '{_NESTED_RE}', 3) ELSE parts[3] END AS r
+  FROM l
+), g AS (
+  SELECT *, CASE WHEN regexp_matches(r, '{_DECIMAL_RE}') THEN TRY_CAST(trim(r) AS DOUBLE) END AS rating FROM f
+)
+SELECT line_id, product, "user", rating,
+  CASE WHEN line IS NULL THEN 'null'
+       WHEN NOT nested AND nf < 3 THEN 'fields'
+       WHEN product = '' OR "user" = '' THEN 'empty_key'
+       WHEN rating IS NULL OR NOT isfinite(rating) THEN 'bad_rating' END AS reason
+FROM g
+"""
+
+# Rating lines the reader keeps.
+RATING_RECORDS_SQL = f'SELECT line_id, product, "user", rating FROM ({RATING_LINES_PARSED_SQL}) WHERE reason IS NULL'
+
+# Rating lines the reader drops, with the reason.
+RATING_LINE_QUARANTINE_SQL = f"SELECT line_id, reason FROM ({RATING_LINES_PARSED_SQL}) WHERE reason IS NOT NULL"
+
+# (user, product) pairs rated more than once.
+REPEATED_RATING_PAIRS_SQL = f"""
+SELECT "user", product, count(*) AS n, min(rating) AS min_rating, max(rating) AS max_rating
+FROM ({RATING_RECORDS_SQL}) GROUP BY "user", product HAVING count(*) >= 2
+"""
+
+# Error of the per-product mean predictor, one prediction per distinct pair.
+PRODUCT_MEAN_BASELINE_MSE_SQL = f"""
+WITH r AS ({RATING_RECORDS_SQL}),
+m AS (SELECT product, avg(rating) AS prediction FROM r GROUP BY product)
+SELECT count(*) AS ratings,
+       (SELECT count(*) FROM (SELECT DISTINCT "user", product FROM r)) AS pairs,
+       avg((r.rating - m.prediction) * (r.rating - m.prediction)) AS mse
+FROM r JOIN m USING (product)
+"""
+
+# Dense ids of users and products in code point order.
+RATING_ID_MAPS_SQL = f"""
+WITH r AS ({RATING_RECORDS_SQL})
+SELECT 'user' AS kind, value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS id
+FROM (SELECT DISTINCT "user" AS value FROM r)
+UNION ALL
+SELECT 'product' AS kind, value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS id
+FROM (SELECT DISTINCT product AS value FROM r)
+"""
+
+# Ratings with user and product replaced by their ids.
+ENCODED_RATINGS_SQL = f"""
+WITH r AS ({RATING_RECORDS_SQL}), ids AS ({RATING_ID_MAPS_SQL})
+SELECT r.line_id, u.id AS user_id, p.id AS product_id, r.rating
+FROM r JOIN ids u ON u.kind = 'user' AND u.value = r."user"
+       JOIN ids p ON p.kind = 'product' AND p.value = r.product
+"""
+
+# Every review of products with at least two review rows.
+REVIEW_PRODUCT_FILTER_SQL = f"""
+WITH r AS ({REVIEW_RECORDS_SQL})
+SELECT block_id, product, "user", rating FROM r
+WHERE product IN (SELECT product FROM r GROUP BY product HAVING count(*) >= 2)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import strip_controls
 from quire.operators import corpus as cp
 from quire.operators import index as ix
-from quire.session import run_dir, table
+from quire.session import run_dir, spread, table
 from quire.sinks.text import write_count_index, write_lines, write_pages
 from quire.sources import dump as dp
 
@@ -69,7 +69,7 @@ def postings_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "dump_pages").select("dump_file", "byte_offset", "raw_xml")
+    return spread(table(spark, tables_dir, "dump_pages").select("dump_file", "byte_offset", "raw_xml"))
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import recommend as rc
-from quire.session import run_dir, table
+from quire.session import run_dir, spread, table
 from quire.sinks.text import write_lines
 from quire.sources import reviews as rv
 
@@ -20,7 +20,7 @@ from quire.sources import reviews as rv
 
 
 def parsed_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    blocks = table(spark, tables_dir, "review_blocks").select("block_id", "loaded_at", "block")
+    blocks = spread(table(spark, tables_dir, "review_blocks").select("block_id", "loaded_at", "block"))
     return rv.parse_review_blocks(blocks)
 
 

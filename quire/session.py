@@ -64,3 +64,14 @@ def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    CPU-heavy per-row work (markup rewriting, tokenising, parsing) otherwise runs in as
+    many tasks as the input has splits; a small file with one row group would use one
+    core. Large inputs already have many splits and pass through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

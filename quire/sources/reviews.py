@@ -23,8 +23,8 @@ def parse_decimal(text: Column) -> Column:
     return F.when(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-def _line(lines: Column, i: int) -> Column:
-    return F.get(lines, i)
+def _strip_cr(line: Column) -> Column:
+    return F.regexp_replace(line, "\r$", "")
 
 
 def _value(line: Column) -> Column:
@@ -36,24 +36,28 @@ def _key(line: Column) -> Column:
     return F.substring_index(line, "\t", 1)
 
 
-def block_lines(block: Column, line_sep: str = "\n") -> Column:
-    """A block's lines, each with one trailing CR removed."""
-    return F.transform(F.split(block, line_sep), lambda s: F.regexp_replace(s, "\r$", ""))
+def head_lines(block: Column, count: int, line_sep: str = "\n") -> Column:
+    """The first ``count`` lines of a block (fewer when it is shorter).
+
+    Only the head of the block is cut out and split, so the cost does not grow with
+    long review texts, and no lambda is involved, so the expression stays inside
+    whole-stage code generation.
+    """
+    return F.split(F.substring_index(block, line_sep, count), line_sep)
 
 
 def parse_review_blocks(blocks: DataFrame, block_col: str = "block", fields=REVIEW_FIELDS, line_sep: str = "\n") -> DataFrame:
     """Add ``product, user, rating, reason`` to every block row.
 
-    Lines are picked by position; key names are not checked for parsing. ``reason`` is
-    null for a kept block and otherwise the first of ``null``, ``short``, ``no_tab``,
-    ``empty_value``, ``bad_rating``; a kept block whose keys differ from the expected
-    ones gets ``shifted`` while still parsing.
+    Lines (each with one trailing CR removed) are picked by position; key names are not
+    checked for parsing. ``reason`` is null for a kept block and otherwise the first of
+    ``null``, ``short``, ``no_tab``, ``empty_value``, ``bad_rating``; a kept block whose
+    keys differ from the expected ones gets ``shifted`` while still parsing.
     """
-    lines = block_lines(F.col(block_col), line_sep)
-    picked = [_line(F.col("_lines"), i) for i in fields]
-    values = [_value(x) for x in picked]
-    staged = blocks.withColumn("_lines", lines)
-    product, user, score = values
+    needed = max(fields) + 1
+    staged = blocks.withColumn("_head", head_lines(F.col(block_col), needed, line_sep))
+    picked = [_strip_cr(F.get(F.col("_head"), i)) for i in fields]
+    product, user, score = [_value(x) for x in picked]
     rating = parse_decimal(score)
     has_tabs = F.instr(picked[0], "\t") > 0
     for x in picked[1:]:
@@ -63,7 +67,7 @@ def parse_review_blocks(blocks: DataFrame, block_col: str = "block", fields=REVI
         keys_ok = keys_ok & (_key(x) == F.lit(k))
     reason = (
         F.when(F.col(block_col).isNull(), F.lit("null"))
-        .when(F.size("_lines") < F.lit(max(fields) + 1), F.lit("short"))
+        .when(F.size("_head") < F.lit(needed), F.lit("short"))
         .when(~has_tabs, F.lit("no_tab"))
         .when((product == "") | (user == "") | (score == ""), F.lit("empty_value"))
         .when(rating.isNull(), F.lit("bad_rating"))
@@ -75,10 +79,15 @@ def parse_review_blocks(blocks: DataFrame, block_col: str = "block", fields=REVI
         user.alias("user"),
         rating.alias("rating"),
         reason.alias("reason"),
-        F.col("_lines").alias("lines"),
     )
 
 
+def keyed_value(block: Column, key: str) -> Column:
+    """Value of the first line whose key (text before its first tab) is ``key``; '' if none."""
+    raw = F.regexp_extract(block, f"(?m)^{key}\t([^\t\n]*)", 1)
+    return F.regexp_replace(raw, "\r$", "")
+
+
 def kept_reviews(parsed: DataFrame) -> DataFrame:
     """Blocks that parse (``reason`` null or ``shifted``)."""
     return parsed.where(F.col("reason").isNull() | (F.col("reason") == "shifted"))

@@ -56,7 +56,7 @@ def labelled_bags(bags: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def profession_bag_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bags = pi.page_term_bags(spark, tables_dir, out_dir=False)
+    bags = pi.selected_bags(spark, tables_dir)
     return labelled_bags(bags, primary_professions(spark, tables_dir))
 
 
@@ -247,7 +247,7 @@ def unlabelled_people_professions(spark: SparkSession, tables_dir: str) -> DataF
     """Most likely profession of listed people whose pages have no label line."""
     split = _split(spark, tables_dir)
     model = train_model(split)
-    bags = pi.page_term_bags(spark, tables_dir, out_dir=False)
+    bags = pi.selected_bags(spark, tables_dir)
     names = primary_professions(spark, tables_dir)
     keyed = bags.withColumn("_key", strip_controls(F.col("title")))
     pages = keyed.join(names, keyed["_key"] == names["name"], "left_anti").drop("_key")

@@ -141,11 +141,15 @@ def people_page_extract(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return selected
 
 
+def selected_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forward index bags of the pages on the title list (nothing written)."""
+    return page_bags(_selected(spark, tables_dir), _stop(spark, tables_dir))
+
+
 def page_term_bags(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forward index of the selected pages; also written as index lines."""
-    bags = page_bags(_selected(spark, tables_dir), _stop(spark, tables_dir))
-    if out_dir is not False:
-        write_lines(bags_as_lines(bags), "value", out_dir or run_dir(spark, "page_term_bags"))
+    bags = selected_bags(spark, tables_dir)
+    write_lines(bags_as_lines(bags), "value", out_dir or run_dir(spark, "page_term_bags"))
     return bags
 
 
@@ -156,7 +160,7 @@ def stop_before_stem_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Inverted index built from the forward index lines; also written as index lines."""
-    bags = page_term_bags(spark, tables_dir, out_dir=False)
+    bags = selected_bags(spark, tables_dir)
     index = ix.inverted_index(postings_from_lines(bags_as_lines(bags)))
     write_count_index(index, "term", "postings", out_dir or run_dir(spark, "term_postings"), value_field="doc")
     return index
@@ -164,25 +168,25 @@ def term_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def postings_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inverted index flattened back to one row per posting."""
-    bags = page_term_bags(spark, tables_dir, out_dir=False)
+    bags = selected_bags(spark, tables_dir)
     return ix.flatten_postings(ix.inverted_index(postings_from_lines(bags_as_lines(bags))))
 
 
 def chunked_postings(spark: SparkSession, tables_dir: str, chunk_size: int = 10_000) -> DataFrame:
     """The inverted index stored in chunks of at most ``chunk_size`` postings."""
-    bags = page_term_bags(spark, tables_dir, out_dir=False)
+    bags = selected_bags(spark, tables_dir)
     return ix.chunked_postings(postings_from_lines(bags_as_lines(bags)), chunk_size)
 
 
 def bag_map_convert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forward index bags in map form (term to count)."""
-    bags = page_term_bags(spark, tables_dir, out_dir=False)
+    bags = selected_bags(spark, tables_dir)
     return bags.select(*DOC, "title", ix.bags_to_maps(F.col("terms")).alias("terms_map"))
 
 
 def count_index_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forward index bags rendered as index text lines, and written as UTF-8 text."""
-    bags = page_term_bags(spark, tables_dir, out_dir=False)
+    bags = selected_bags(spark, tables_dir)
     lines = bags.select(ix.format_index_line(F.col("title"), F.col("terms")).alias("line"))
     write_lines(lines, "line", out_dir or run_dir(spark, "count_index_write"))
     return lines
@@ -190,7 +194,7 @@ def count_index_write(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def bag_sequences(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each bag as a pseudo-document repeating each term by its count; written as lines."""
-    bags = page_term_bags(spark, tables_dir, out_dir=False)
+    bags = selected_bags(spark, tables_dir)
     out = bags.select(
         *DOC, strip_controls(F.col("title")).alias("title"), ix.expand_bag(F.col("terms")).alias("sequence")
     )
@@ -221,7 +225,7 @@ def count_index_rows(spark: SparkSession, tables_dir: str, key_mode: str = "tab"
     """Index lines of the forward, inverted and labelled indexes parsed back into entries."""
     from quire.plans import classification as cl
 
-    bags = page_term_bags(spark, tables_dir, out_dir=False)
+    bags = selected_bags(spark, tables_dir)
     forward = bags_as_lines(bags).select("value")
     inverted = ix.inverted_index(postings_from_lines(bags_as_lines(bags))).select(
         ix.format_index_line(F.col("term"), F.col("postings"), "doc").alias("value")

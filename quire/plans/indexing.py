@@ -245,3 +245,33 @@ SELECT dump_file, byte_offset, count(*) AS copies, bool_and(suffix(raw_xml, '</p
 FROM dump_pages GROUP BY dump_file, byte_offset
 HAVING count(*) > 1 OR NOT bool_and(suffix(raw_xml, '</page>'))
 """
+
+
+def _decoded_sql(expr: str) -> str:
+    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''")):
+        expr = f"replace({expr}, '{ent}', '{ch}')"
+    return f"replace({expr}, '&amp;', '&')"
+
+
+# Complete dump records as pages (named entities decoded; the tables hold no numeric ones).
+WIKI_PAGE_TABLE_SQL = f"""
+WITH r AS (SELECT DISTINCT dump_file, byte_offset, raw_xml FROM dump_pages WHERE suffix(raw_xml, '</page>'))
+SELECT dump_file, byte_offset,
+  TRY_CAST(regexp_extract(split_part(raw_xml, '<revision', 1), '<id>\\s*([0-9]+)\\s*</id>', 1) AS BIGINT) AS page_id,
+  {_decoded_sql("regexp_extract(raw_xml, '<title>([\\s\\S]*?)</title>', 1)")} AS title,
+  raw_xml,
+  {_decoded_sql("regexp_extract(raw_xml, '<text(?:\\s[^>]*[^/>])?>([\\s\\S]*?)</text>', 1)")} AS wikitext
+FROM r
+"""
+
+# Title list values that equal no page title.
+TITLE_LIST_MISSES_SQL = f"""
+SELECT DISTINCT title AS value FROM people_titles
+WHERE title NOT IN (SELECT title FROM ({WIKI_PAGE_TABLE_SQL}))
+"""
+
+# Pages whose title is on the title list.
+PEOPLE_PAGE_EXTRACT_SQL = f"""
+SELECT dump_file, byte_offset, title, raw_xml FROM ({WIKI_PAGE_TABLE_SQL})
+WHERE title IN (SELECT title FROM people_titles)
+"""

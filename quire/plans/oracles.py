@@ -9,6 +9,9 @@ from quire.plans import ratings as rt
 ORACLE_SQL = {
     "title_list": ix.TITLE_LIST_SQL,
     "dump_record_quarantine": ix.DUMP_RECORD_QUARANTINE_SQL,
+    "wiki_page_table": ix.WIKI_PAGE_TABLE_SQL,
+    "title_list_misses": ix.TITLE_LIST_MISSES_SQL,
+    "people_page_extract": ix.PEOPLE_PAGE_EXTRACT_SQL,
     "label_file_rows": cl.LABEL_FILE_ROWS_SQL,
     "primary_professions": cl.PRIMARY_PROFESSIONS_SQL,
     "review_records": rt.REVIEW_RECORDS_SQL,

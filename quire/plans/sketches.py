@@ -44,9 +44,11 @@ def misra_gries(weighted: DataFrame, key: str, weight: str, k: int) -> DataFrame
 
     def summarise(batches):
         counters: dict[str, float] = {}
+        total = 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
+            total += float(pdf[weight].sum())
             sums = pdf.groupby(key, sort=False)[weight].sum()
             for term, w in sums.items():
                 counters[term] = counters.get(term, 0.0) + float(w)
@@ -54,7 +56,9 @@ def misra_gries(weighted: DataFrame, key: str, weight: str, k: int) -> DataFrame
                 values = np.fromiter(counters.values(), dtype=float)
                 cut = np.partition(values, len(values) - k - 1)[len(values) - k - 1]
                 counters = {t: c - cut for t, c in counters.items() if c - cut > 0}
-        yield pd.DataFrame({key: list(counters.keys()), "estimate": list(counters.values())})
+        # The task's total weight travels as a row with a null key.
+        keys = list(counters.keys()) + [None]
+        yield pd.DataFrame({key: keys, "estimate": list(counters.values()) + [total]})
 
     summaries = weighted.select(key, F.col(weight).cast("double").alias(weight)).mapInPandas(
         summarise, f"{key} string, estimate double"
@@ -62,6 +66,19 @@ def misra_gries(weighted: DataFrame, key: str, weight: str, k: int) -> DataFrame
     return summaries.groupBy(key).agg(F.sum("estimate").alias("estimate"))
 
 
+def heavy_hitters(weighted: DataFrame, key: str, weight: str, support: float, error: float) -> DataFrame:
+    """Keys whose estimated weight reaches ``(support - error) * N``, from one pass over the input."""
+    k = int(np.ceil(1.0 / error))
+    merged = misra_gries(weighted, key, weight, k)
+    total = merged.where(F.col(key).isNull()).select(F.col("estimate").alias("_n"))
+    return (
+        merged.where(F.col(key).isNotNull())
+        .crossJoin(F.broadcast(total))
+        .where(F.col("estimate") >= F.lit(support - error) * F.col("_n"))
+        .select(key, F.col("estimate").alias("total"))
+    )
+
+
 def approx_frequent_terms(
     spark: SparkSession, tables_dir: str, support: float = 0.001, error: float = 0.0001
 ) -> DataFrame:
@@ -72,12 +89,4 @@ def approx_frequent_terms(
     so every term with total at least ``support * N`` is reported and, as estimates never
     exceed the true totals, none below ``(support - error) * N`` is.
     """
-    counts = pi.page_term_counts(spark, tables_dir)
-    k = int(np.ceil(1.0 / error))
-    summary = misra_gries(counts, "term", "count", k)
-    total = counts.agg(F.sum("count").cast("double").alias("_n"))
-    return (
-        summary.crossJoin(F.broadcast(total))
-        .where(F.col("estimate") >= F.lit(support - error) * F.col("_n"))
-        .select("term", F.col("estimate").alias("total"))
-    )
+    return heavy_hitters(pi.page_term_counts(spark, tables_dir), "term", "count", support, error)

@@ -14,6 +14,9 @@ TABLES = ["dump_pages", "people_titles", "professions", "review_blocks", "rating
 QUERIES = {
     "title_list": indexing.title_list,
     "dump_record_quarantine": indexing.dump_record_quarantine,
+    "wiki_page_table": indexing.wiki_page_table,
+    "title_list_misses": indexing.title_list_misses,
+    "people_page_extract": indexing.people_page_extract,
     "label_file_rows": classification.label_file_rows,
     "primary_professions": classification.primary_professions,
     "review_records": ratings.review_records,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import stem as st
 from quire.functions import text as tx
+from quire.session import materialise
 
 DOC = ["dump_file", "byte_offset"]
 
@@ -69,7 +70,9 @@ def stemmed_counts(
     instead and stems are not tested against it.
     """
     keys = list(keys)
-    pairs = token_counts(tokens, keys)
+    # The pairs feed both the vocabulary and the join; materialising them once keeps the
+    # markup and tokenising pass (the costliest per-character work) from running twice.
+    pairs = materialise(token_counts(tokens, keys))
     stems = stem_table(pairs.select("token"))
     if stop_words is not None:
         # Filter the (small) word-to-stem table instead of the large pair table.

@@ -16,15 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row in partition
-
+from quire.session import materialise
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Fix partitioning and order with a reliable checkpoint in the shared folder."""
-    from quire.session import shared_dir
-
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+_LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row in partition
 
 
 def number_rows(
@@ -43,7 +37,7 @@ def number_rows(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(partition_by)
     keys = [F.col(c) if isinstance(c, str) else c for c in list(group) + list(order_by)]
-    ordered = _materialise(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
+    ordered = materialise(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
     mono = F.monotonically_increasing_id()
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", mono.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

@@ -75,3 +75,13 @@ def spread(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a reliable checkpoint in the shared folder and read it back.
+
+    Used where a costly result feeds two branches of a plan that Spark cannot share, and
+    where a fixed partitioning must survive recomputation after a lost executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

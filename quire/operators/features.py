@@ -92,3 +92,22 @@ def sparse_vectors(rows: DataFrame, entries: DataFrame, vocabulary: DataFrame, k
         F.transform(v, lambda e: e["count"].cast("double")).alias("values"),
         "size",
     )
+
+
+def read_label_file(spark, path: str) -> DataFrame:
+    """``line_no, name, labels`` from a label file of ``name : a,b,c`` lines."""
+    from quire.sources.lists import read_numbered_lines
+
+    return parse_label_lines(read_numbered_lines(spark, path, "line_no", "line"))
+
+
+def to_ml_vectors(df: DataFrame, size: str = "size", indices: str = "indices", values: str = "values") -> DataFrame:
+    """Replace the sparse vector columns by one MLlib ``features`` vector, for export only.
+
+    Vectors are kept as plain arrays everywhere else; this small per-row conversion runs
+    only when handing rows to MLlib or another consumer of ``VectorUDT``.
+    """
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    build = F.udf(lambda n, i, v: SparseVector(n, i, v), VectorUDT())
+    return df.withColumn("features", build(F.col(size), F.col(indices), F.col(values))).drop(size, indices, values)

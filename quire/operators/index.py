@@ -172,3 +172,8 @@ def read_index_lines(lines: DataFrame, key_mode: str = "tab", line_col: str = "v
     key, entries = parse_index_line(F.col(line_col), key_mode)
     src = lines.where(F.instr(F.col(line_col), "<") > 0) if key_mode == "bracket" else lines
     return src.select(key.alias("key"), entries.alias("entries"))
+
+
+def read_count_index(spark, path: str, key_mode: str = "tab") -> DataFrame:
+    """``key, entries`` of the index line files at ``path``."""
+    return read_index_lines(spark.read.text(path, lineSep="\n"), key_mode)

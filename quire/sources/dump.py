@@ -215,3 +215,8 @@ def read_selected_pages(spark: SparkSession, path: str) -> DataFrame:
         F.substring_index(value, "\t", 1).try_cast("bigint").alias("byte_offset"),
         F.concat(F.expr("substr(value, instr(value, '\t') + 1)"), F.lit("</page>")).alias("raw_xml"),
     )
+
+
+def read_wiki_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Dump files, plain or gzip, as the page table (complete records, each once)."""
+    return page_table(records_from_files(spark, path))

@@ -142,3 +142,13 @@ def rating_line(product: Column, user: Column, rating: Column, style: str = "nes
     if style == "flat":
         return F.concat_ws(",", product, user, r)
     raise ValueError(f"style must be 'nested' or 'flat', got {style!r}")
+
+
+def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Rating line files parsed in flat or nested style, numbered from 1 in file order.
+
+    Returns ``line_id, product, user, rating, reason`` with ``reason`` null for kept lines.
+    """
+    from quire.sources.lists import read_numbered_lines
+
+    return parse_rating_lines(read_numbered_lines(spark, path, "line_id", "line"))

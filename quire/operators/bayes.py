@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quire.operators.skew import skew_join
 from quire.session import checked_broadcast
 
 # Upper bound on labels for broadcasting the label table to every scoring task.
@@ -100,8 +101,10 @@ def score(model: NaiveBayesModel, doc_entries: DataFrame, docs: DataFrame, keys:
     alpha = float(model.alpha)
     known = doc_entries.join(model.vocabulary.select("term"), "term", "left_semi")
     lengths = known.groupBy(*keys).agg(F.sum("count").alias("_len"))
+    # A stop-like term appears in nearly every document: its rows join a broadcast of its
+    # (few) weights instead of one shuffle partition.
     stored = (
-        known.join(model.weights.select("label", "term", "n"), "term", "inner")
+        skew_join(known, model.weights.select("label", "term", "n"), ["term"])
         .groupBy(*keys, "label")
         .agg(F.sum(F.col("count") * F.log1p(F.col("n") / F.lit(alpha))).alias("_sum"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import stem as st
 from quire.functions import text as tx
+from quire.operators.skew import skew_join
 from quire.session import materialise
 
 DOC = ["dump_file", "byte_offset"]
@@ -79,7 +80,9 @@ def stemmed_counts(
         stop = stop_words.select(F.col("word").alias("_stop")).distinct()
         tested = stems["word"] if stop_before_stem else stems["stem"]
         stems = stems.join(stop, tested == stop["_stop"], "left_anti")
-    joined = pairs.join(stems, pairs["token"] == stems["word"], "inner")
+    # A stop-like token occurs in nearly every page; skew_join keeps its pairs off the
+    # shuffle by joining them with a broadcast of the few hot words' stems.
+    joined = skew_join(pairs, stems.withColumnRenamed("word", "token"), ["token"])
     return joined.groupBy(*keys, F.col("stem").alias("term")).agg(F.sum("count").cast("bigint").alias("count"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.numbering import dense_ids
+from quire.operators.skew import skew_join
 from quire.session import shared_dir
 
 
@@ -24,9 +25,12 @@ def count_by_key(ratings: DataFrame, key: str = "product", name: str = "n") -> D
 
 
 def keep_frequent_keys(ratings: DataFrame, key: str = "product", min_count: int = 2) -> DataFrame:
-    """Every row whose key has at least ``min_count`` rows; one pass, nothing collected."""
+    """Every row whose key has at least ``min_count`` rows; nothing is collected.
+
+    The semi join keeps a hot key's rows off the shuffle (see :func:`skew_join`).
+    """
     frequent = count_by_key(ratings, key).where(F.col("n") >= min_count).select(key)
-    return ratings.join(frequent, key, "left_semi")
+    return skew_join(ratings, frequent, [key], "left_semi")
 
 
 def id_maps(ratings: DataFrame) -> DataFrame:
@@ -39,14 +43,13 @@ def id_maps(ratings: DataFrame) -> DataFrame:
 
 
 def encode(ratings: DataFrame, ids: DataFrame, keep=("line_id",)) -> DataFrame:
-    """Replace user and product strings by their ids (two inner joins)."""
+    """Replace user and product strings by their ids (two skew-aware inner joins)."""
     users = ids.where(F.col("kind") == "user").select(F.col("value").alias("user"), F.col("id").alias("user_id"))
     products = ids.where(F.col("kind") == "product").select(
         F.col("value").alias("product"), F.col("id").alias("product_id")
     )
-    return ratings.join(users, "user", "inner").join(products, "product", "inner").select(
-        *keep, "user_id", "product_id", "rating"
-    )
+    joined = skew_join(skew_join(ratings, users, ["user"]), products, ["product"])
+    return joined.select(*keep, "user_id", "product_id", "rating")
 
 
 @dataclass

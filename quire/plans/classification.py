@@ -19,7 +19,7 @@ from quire.operators import features as ft
 from quire.operators import index as ix
 from quire.operators.ranking import top_k_per_group
 from quire.plans import indexing as pi
-from quire.session import run_dir, table
+from quire.session import materialise, run_dir, table
 from quire.sinks.text import write_lines
 
 DOC = ["dump_file", "byte_offset"]
@@ -134,7 +134,7 @@ def _model(spark: SparkSession, tables_dir: str, split: SplitResult) -> nb.Naive
 
 def profession_bags(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled forward-index bags; also written as the labelled index ordered by label."""
-    rows = profession_bag_rows(spark, tables_dir)
+    rows = materialise(profession_bag_rows(spark, tables_dir))
     _write_labelled(rows, out_dir or run_dir(spark, "profession_bags"))
     return rows
 
@@ -147,7 +147,7 @@ def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profession_term_prune(spark: SparkSession, tables_dir: str, threshold: int = 200, out_dir: str | None = None) -> DataFrame:
     """Labelled bags keeping only terms in more than ``threshold`` bags; written as lines."""
     pruned = ix.prune_rare_terms(profession_bag_rows(spark, tables_dir), DOC, threshold)
-    out = pruned.select("label", "title", *DOC, "terms")
+    out = materialise(pruned.select("label", "title", *DOC, "terms"))
     _write_labelled(out, out_dir or run_dir(spark, "profession_term_prune"))
     return out
 
@@ -161,7 +161,7 @@ def profession_vector_split(
     output.
     """
     split = _split(spark, tables_dir, cap=cap, ratio=ratio)
-    vec = vectors(split).select(*DOC, "split", "label", "indices", "values", "size")
+    vec = materialise(vectors(split).select(*DOC, "split", "label", "indices", "values", "size"))
     base = out_dir or run_dir(spark, "profession_vector_split")
     vec.where(F.col("split") == "train").drop("split").write.mode("overwrite").parquet(f"{base}/train")
     vec.where(F.col("split") == "test").drop("split").write.mode("overwrite").parquet(f"{base}/test")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import strip_controls
 from quire.operators import corpus as cp
 from quire.operators import index as ix
-from quire.session import run_dir, spread, table
+from quire.session import materialise, run_dir, spread, table
 from quire.sinks.text import write_count_index, write_lines, write_pages
 from quire.sources import dump as dp
 
@@ -136,7 +136,7 @@ def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def people_page_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pages whose title is on the title list, also written as ``byte_offset<TAB>raw_xml``."""
-    selected = _selected(spark, tables_dir).select(*DOC, "title", "raw_xml")
+    selected = materialise(_selected(spark, tables_dir).select(*DOC, "title", "raw_xml"))
     write_pages(selected, out_dir or run_dir(spark, "people_page_extract"))
     return selected
 
@@ -148,7 +148,7 @@ def selected_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_term_bags(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forward index of the selected pages; also written as index lines."""
-    bags = selected_bags(spark, tables_dir)
+    bags = materialise(selected_bags(spark, tables_dir))
     write_lines(bags_as_lines(bags), "value", out_dir or run_dir(spark, "page_term_bags"))
     return bags
 
@@ -161,7 +161,7 @@ def stop_before_stem_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def term_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Inverted index built from the forward index lines; also written as index lines."""
     bags = selected_bags(spark, tables_dir)
-    index = ix.inverted_index(postings_from_lines(bags_as_lines(bags)))
+    index = materialise(ix.inverted_index(postings_from_lines(bags_as_lines(bags))))
     write_count_index(index, "term", "postings", out_dir or run_dir(spark, "term_postings"), value_field="doc")
     return index
 
@@ -187,7 +187,7 @@ def bag_map_convert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_index_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forward index bags rendered as index text lines, and written as UTF-8 text."""
     bags = selected_bags(spark, tables_dir)
-    lines = bags.select(ix.format_index_line(F.col("title"), F.col("terms")).alias("line"))
+    lines = materialise(bags.select(ix.format_index_line(F.col("title"), F.col("terms")).alias("line")))
     write_lines(lines, "line", out_dir or run_dir(spark, "count_index_write"))
     return lines
 
@@ -195,8 +195,8 @@ def count_index_write(spark: SparkSession, tables_dir: str, out_dir: str | None
 def bag_sequences(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each bag as a pseudo-document repeating each term by its count; written as lines."""
     bags = selected_bags(spark, tables_dir)
-    out = bags.select(
-        *DOC, strip_controls(F.col("title")).alias("title"), ix.expand_bag(F.col("terms")).alias("sequence")
+    out = materialise(
+        bags.select(*DOC, strip_controls(F.col("title")).alias("title"), ix.expand_bag(F.col("terms")).alias("sequence"))
     )
     write_lines(
         out, F.concat(F.col("title"), F.lit("\t"), F.col("sequence")), out_dir or run_dir(spark, "bag_sequences")
@@ -213,7 +213,7 @@ def people_index_build(spark: SparkSession, tables_dir: str, out_dir: str | None
     base = out_dir or run_dir(spark, "people_index_build")
     selected = _selected(spark, tables_dir)
     counts = page_counts(selected, _stop(spark, tables_dir))
-    long = counts.join(selected.select(*DOC, "title"), DOC, "inner").select(*DOC, "title", "term", "count")
+    long = materialise(counts.join(selected.select(*DOC, "title"), DOC, "inner").select(*DOC, "title", "term", "count"))
     bags = ix.forward_index(counts, selected.select(*DOC, "title"), DOC)
     write_lines(bags_as_lines(bags), "value", f"{base}/forward")
     postings = long.select("term", strip_controls(F.col("title")).alias("doc"), "count")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import recommend as rc
-from quire.session import run_dir, spread, table
+from quire.session import materialise, run_dir, spread, table
 from quire.sinks.text import write_lines
 from quire.sources import reviews as rv
 
@@ -68,7 +68,7 @@ def rating_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
 def rating_line_write(spark: SparkSession, tables_dir: str, style: str = "nested", out_dir: str | None = None) -> DataFrame:
     """Ratings rendered as nested or flat text lines, written replacing earlier output."""
     recs = rating_records(spark, tables_dir)
-    out = recs.select("line_id", rv.rating_line(F.col("product"), F.col("user"), F.col("rating"), style).alias("line"))
+    out = materialise(recs.select("line_id", rv.rating_line(F.col("product"), F.col("user"), F.col("rating"), style).alias("line")))
     write_lines(out, "line", out_dir or run_dir(spark, "rating_line_write"))
     return out
 
@@ -118,13 +118,20 @@ def rating_id_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings with user and product replaced by their dense ids."""
-    recs = rating_records(spark, tables_dir)
+    recs = materialise(rating_records(spark, tables_dir))
     return rc.encode(recs, rc.id_maps(recs))
 
 
 def _fit(ratings: DataFrame, keep=("line_id",)):
+    """Ids, encoded ratings and an ALS model.
+
+    The parsed ratings feed the id numbering and both encoding joins, and the encoded
+    ratings feed training, prediction and the error; each is written once as a reliable
+    checkpoint so none of them re-parses the feed.
+    """
+    ratings = materialise(ratings)
     ids = rc.id_maps(ratings)
-    encoded = rc.encode(ratings, ids, keep)
+    encoded = materialise(rc.encode(ratings, ids, keep))
     model = rc.train_als(encoded, ids)
     return encoded, model
 
@@ -175,15 +182,15 @@ def als_model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_product_filter(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reviews of products with at least two reviews, written as nested rating lines."""
-    kept = rc.keep_frequent_keys(review_records(spark, tables_dir), "product", 2)
-    out = kept.select("block_id", "product", "user", "rating")
+    kept = rc.keep_frequent_keys(materialise(review_records(spark, tables_dir)), "product", 2)
+    out = materialise(kept.select("block_id", "product", "user", "rating"))
     write_lines(out, rv.rating_line(F.col("product"), F.col("user"), F.col("rating")), out_dir or run_dir(spark, "review_product_filter"))
     return out
 
 
 def review_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw review blocks to kept ratings, ids, saved ALS model and training error."""
-    kept = rc.keep_frequent_keys(review_records(spark, tables_dir), "product", 2)
+    kept = rc.keep_frequent_keys(materialise(review_records(spark, tables_dir)), "product", 2)
     base = run_dir(spark, "review_rating_model")
     write_lines(kept, rv.rating_line(F.col("product"), F.col("user"), F.col("rating")), f"{base}/ratings")
     encoded, model = _fit(kept, keep=("block_id",))

@@ -77,3 +77,14 @@ def test_als_model_fits_and_reloads(spark, scratch):
     assert rc.pair_error(enc, loaded.predict_pairs(pairs)).first().mse < var
     factors = model.factors()
     assert factors.count() == 50 and all(len(r.features) == 10 for r in factors.collect())
+
+
+def test_skew_join_equals_plain_join(spark):
+    from quire.operators.skew import skew_join
+
+    big = spark.createDataFrame([("hot", i) for i in range(500)] + [(f"k{i}", i) for i in range(50)] + [("none", 1)], "k string, v long")
+    small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(50)], "k string, w string")
+    for how in ("inner", "left_semi"):
+        a = sorted(skew_join(big, small, ["k"], how, fraction=0.1).collect())
+        b = sorted(big.join(small, ["k"], how).collect())
+        assert a == b

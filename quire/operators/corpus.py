@@ -63,26 +63,35 @@ def stemmed_counts(
     keys: Sequence[str] = DOC,
     stop_words: DataFrame | None = None,
     stop_before_stem: bool = False,
+    reuse_pairs: bool = True,
 ) -> DataFrame:
     """``keys..., term, count``: occurrences of each stem per document.
 
     With ``stop_words`` (one column ``word``, compared exactly), stems equal to a listed
     word are removed; with ``stop_before_stem`` the list removes tokens before stemming
     instead and stems are not tested against it.
+
+    With ``reuse_pairs`` (for large inputs) the (document, token) counts are written once,
+    so the text pass is not repeated for the vocabulary, and the join back to the stems
+    keeps hot tokens off the shuffle. Small inputs such as stream micro-batches are
+    cheaper with a plain join and no extra jobs (AQE still splits a skewed shuffle).
     """
     keys = list(keys)
     # The pairs feed both the vocabulary and the join; materialising them once keeps the
     # markup and tokenising pass (the costliest per-character work) from running twice.
-    pairs = materialise(token_counts(tokens, keys))
+    pairs = token_counts(tokens, keys)
+    if reuse_pairs:
+        pairs = materialise(pairs)
     stems = stem_table(pairs.select("token"))
     if stop_words is not None:
         # Filter the (small) word-to-stem table instead of the large pair table.
         stop = stop_words.select(F.col("word").alias("_stop")).distinct()
         tested = stems["word"] if stop_before_stem else stems["stem"]
         stems = stems.join(stop, tested == stop["_stop"], "left_anti")
+    stems = stems.withColumnRenamed("word", "token")
     # A stop-like token occurs in nearly every page; skew_join keeps its pairs off the
     # shuffle by joining them with a broadcast of the few hot words' stems.
-    joined = skew_join(pairs, stems.withColumnRenamed("word", "token"), ["token"])
+    joined = skew_join(pairs, stems, ["token"]) if reuse_pairs else pairs.join(stems, "token", "inner")
     return joined.groupBy(*keys, F.col("stem").alias("term")).agg(F.sum("count").cast("bigint").alias("count"))
 
 

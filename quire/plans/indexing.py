@@ -35,16 +35,20 @@ def select_pages(pages: DataFrame, titles: DataFrame) -> DataFrame:
     return pages.join(values, pages["title"] == values["value"], "left_semi")
 
 
-def page_counts(pages: DataFrame, stop_terms: DataFrame | None, stop_before_stem: bool = False) -> DataFrame:
+def page_counts(
+    pages: DataFrame, stop_terms: DataFrame | None, stop_before_stem: bool = False, reuse_pairs: bool = True
+) -> DataFrame:
     """Long form ``dump_file, byte_offset, term, count`` of stemmed, stop-filtered terms."""
     tokens = cp.corpus_tokens(cp.plain_text(pages))
     stop = cp.stop_word_list(stop_terms) if stop_terms is not None else None
-    return cp.stemmed_counts(tokens, DOC, stop, stop_before_stem)
+    return cp.stemmed_counts(tokens, DOC, stop, stop_before_stem, reuse_pairs)
 
 
-def page_bags(pages: DataFrame, stop_terms: DataFrame | None, stop_before_stem: bool = False) -> DataFrame:
+def page_bags(
+    pages: DataFrame, stop_terms: DataFrame | None, stop_before_stem: bool = False, reuse_pairs: bool = True
+) -> DataFrame:
     """``dump_file, byte_offset, title, terms``: one bag per page, ``[]`` when empty."""
-    counts = page_counts(pages, stop_terms, stop_before_stem)
+    counts = page_counts(pages, stop_terms, stop_before_stem, reuse_pairs)
     return ix.forward_index(counts, pages.select(*DOC, "title"), DOC)
 
 

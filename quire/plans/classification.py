@@ -236,6 +236,18 @@ def profession_classifier(spark: SparkSession, tables_dir: str, k: int = 3) -> D
     return nb.accuracy(_hits(spark, tables_dir, k))
 
 
+def label_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows counted by true profession and best-scoring (top-1) profession.
+
+    A test label unseen in training still appears as a true label; its rows are counted
+    against whatever label scored best.
+    """
+    split = _split(spark, tables_dir)
+    best = nb.rank_labels(score_tests(train_model(split), split), DOC, 1).select(*DOC, F.col("label").alias("predicted"))
+    truth = split.test_rows().select(*DOC, "label")
+    return truth.join(best, DOC, "inner").groupBy("label", "predicted").agg(F.count("*").alias("rows"))
+
+
 def profession_top_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` terms with the largest training counts per profession."""
     weights = train_model(_split(spark, tables_dir)).weights

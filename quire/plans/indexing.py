@@ -279,3 +279,16 @@ PEOPLE_PAGE_EXTRACT_SQL = f"""
 SELECT dump_file, byte_offset, title, raw_xml FROM ({WIKI_PAGE_TABLE_SQL})
 WHERE title IN (SELECT title FROM people_titles)
 """
+
+
+def stem_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stems shared by two or more distinct corpus words, with how many words share each.
+
+    Audits what the modified stemmer conflates (for example ``-ly`` stripping merging
+    adverbs with unrelated stems).
+    """
+    stems = corpus_stems(spark, tables_dir)
+    return (
+        stems.groupBy("stem").agg(F.count("*").alias("words"))
+        .where(F.col("words") >= 2)
+    )

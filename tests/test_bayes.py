@@ -61,3 +61,20 @@ def test_accuracy_of_nothing_is_null(spark):
     empty = spark.createDataFrame([], "doc string, label string, hit boolean")
     row = nb.accuracy(empty).first()
     assert (row.total, row.hits, row.accuracy) == (0, 0, None)
+
+
+def test_label_confusion_counts_every_test_row_once(spark, data_root):
+    import os
+
+    from quire.plans import classification as cl
+
+    tables = os.path.join(data_root, "sf0.1")
+    confusion = cl.label_confusion(spark, tables).collect()
+    split = cl._split(spark, tables)
+    assert sum(r.rows for r in confusion) == split.test_rows().count()
+    top1 = {(r.dump_file, r.byte_offset): r.label for r in cl.top_label_ranking(spark, tables, k=1).collect()}
+    truth = {(r.dump_file, r.byte_offset): r.label for r in split.test_rows().collect()}
+    from collections import Counter
+
+    expected = Counter((truth[k], top1[k]) for k in truth)
+    assert {(r.label, r.predicted): r.rows for r in confusion} == dict(expected)

@@ -58,3 +58,16 @@ def test_short_words_and_non_ascii_letters_pass_through(spark):
     assert got["ελληνικά"] == stem("ελληνικά")
     assert got["café"] == stem("café")
     assert got["yyy"] == stem("yyy")
+
+
+def test_stem_collisions_match_brute_force(spark, data_root):
+    import os
+    from collections import Counter
+
+    from quire.plans import indexing
+
+    tables = os.path.join(data_root, "sf0.01")
+    pairs = indexing.corpus_stems(spark, tables).collect()
+    expected = {s: n for s, n in Counter(r.stem for r in pairs).items() if n >= 2}
+    got = {r.stem: r.words for r in indexing.stem_collisions(spark, tables).collect()}
+    assert got == expected

@@ -71,3 +71,20 @@ def test_page_table_fields_and_dirty_records(spark):
     assert pages[500].wikitext == "" and pages[500].page_id == 8
     quarantine = {(r.byte_offset, r.copies, r.terminated) for r in dp.record_quarantine(recs).collect()}
     assert quarantine == {(0, 2, True), (900, 1, False)}
+
+
+def test_tokens_match_a_plain_python_split_on_every_page(spark, data_root):
+    import os
+    import re
+
+    from quire.plans import indexing
+
+    tables = os.path.join(data_root, "sf0.01")
+    texts = {(r.dump_file, r.byte_offset): r.text for r in indexing.page_plain_text(spark, tables).collect()}
+    got = {}
+    for r in indexing.corpus_tokens(spark, tables).collect():
+        got.setdefault((r.dump_file, r.byte_offset), []).append((r.pos, r.token))
+    delimiters = re.compile(r"[ \t\n\r\f,.:;?<>{}!\[\]|\-_()']")
+    for key, text in texts.items():
+        expected = [p.lower() for p in delimiters.split(text) if p and p.isalpha()]
+        assert [t for _, t in sorted(got.get(key, []))] == expected, key

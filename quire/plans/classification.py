@@ -56,6 +56,7 @@ def labelled_bags(bags: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def profession_bag_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled bags of listed people (nothing written)."""
     bags = pi.selected_bags(spark, tables_dir)
     return labelled_bags(bags, primary_professions(spark, tables_dir))
 

@@ -20,6 +20,7 @@ from quire.sources import reviews as rv
 
 
 def parsed_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review block row with its parsed fields and drop reason (null when kept)."""
     blocks = spread(table(spark, tables_dir, "review_blocks").select("block_id", "loaded_at", "block"))
     return rv.parse_review_blocks(blocks)
 
@@ -46,6 +47,7 @@ def review_block_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating line with its parsed fields and drop reason (null when kept)."""
     return rv.parse_rating_lines(table(spark, tables_dir, "rating_lines").select("line_id", "line"))
 
 

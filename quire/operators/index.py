@@ -84,11 +84,15 @@ def flatten_postings(index: DataFrame) -> DataFrame:
     return index.select("term", F.inline("postings"))
 
 
-def document_frequency(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``term, df, total``: documents holding each term and the term's total count."""
-    return counts.groupBy("term").agg(
-        F.count_distinct(*keys).alias("df"), F.sum("count").cast("bigint").alias("total")
-    )
+def document_frequency(counts: DataFrame, keys: Sequence[str], unique: bool = True) -> DataFrame:
+    """``term, df, total``: documents holding each term and the term's total count.
+
+    Long-form counts hold one row per (document, term), so ``df`` is a plain row count and
+    aggregates map-side in one shuffle; pass ``unique=False`` for input that may repeat a
+    (document, term) pair.
+    """
+    df = F.count("*") if unique else F.count_distinct(*keys)
+    return counts.groupBy("term").agg(df.alias("df"), F.sum("count").cast("bigint").alias("total"))
 
 
 def entry_frequency(long_entries: DataFrame) -> DataFrame:

@@ -43,22 +43,20 @@ def misra_gries(weighted: DataFrame, key: str, weight: str, k: int) -> DataFrame
     """
 
     def summarise(batches):
-        counters: dict[str, float] = {}
+        counters = pd.Series(dtype="float64")
         total = 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
             total += float(pdf[weight].sum())
-            sums = pdf.groupby(key, sort=False)[weight].sum()
-            for term, w in sums.items():
-                counters[term] = counters.get(term, 0.0) + float(w)
+            counters = counters.add(pdf.groupby(key, sort=False)[weight].sum(), fill_value=0.0)
             if len(counters) > k:
-                values = np.fromiter(counters.values(), dtype=float)
-                cut = np.partition(values, len(values) - k - 1)[len(values) - k - 1]
-                counters = {t: c - cut for t, c in counters.items() if c - cut > 0}
+                cut = np.partition(counters.to_numpy(), len(counters) - k - 1)[len(counters) - k - 1]
+                counters = counters - cut
+                counters = counters[counters > 0]
         # The task's total weight travels as a row with a null key.
-        keys = list(counters.keys()) + [None]
-        yield pd.DataFrame({key: keys, "estimate": list(counters.values()) + [total]})
+        keys = list(counters.index) + [None]
+        yield pd.DataFrame({key: keys, "estimate": list(counters.to_numpy()) + [total]})
 
     summaries = weighted.select(key, F.col(weight).cast("double").alias(weight)).mapInPandas(
         summarise, f"{key} string, estimate double"

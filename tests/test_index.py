@@ -98,3 +98,13 @@ def test_label_lines_and_primary_labels(spark):
     people = spark.createDataFrame([("A",), ("B",), ("E",)], "value string")
     primary = {r.name: r.label for r in ft.primary_labels(ft.parse_label_lines(lines), people).collect()}
     assert primary == {"A": "Judge"}
+
+
+def test_document_frequency_counts_pages(spark):
+    counts = spark.createDataFrame(
+        [("f", 1, "x", 3), ("f", 2, "x", 1), ("g", 1, "x", 2), ("f", 1, "y", 1)], "dump_file string, byte_offset long, term string, count long"
+    )
+    got = {r.term: (r.df, r.total) for r in ix.document_frequency(counts, DOC).collect()}
+    assert got == {"x": (3, 6), "y": (1, 1)}
+    repeated = counts.unionByName(counts)
+    assert {r.term: r.df for r in ix.document_frequency(repeated, DOC, unique=False).collect()} == {"x": 3, "y": 1}

@@ -27,10 +27,11 @@ def write_pages(pages: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Selected pages as ``byte_offset<TAB>raw_xml`` lines, one folder per dump file.
 
     Records span lines; :func:`quire.sources.dump.read_selected_pages` reads them back.
+    Each line carries its own offset, so every task writes its share of a dump file's
+    pages into that file's folder and no task has to hold a whole dump file.
     """
     line = F.concat(F.col("byte_offset").cast("string"), F.lit("\t"), F.col("raw_xml"))
-    ordered = pages.repartition("dump_file").sortWithinPartitions("dump_file", "byte_offset")
-    write_lines(ordered, line, path, mode, partition_by="dump_file")
+    write_lines(pages.sortWithinPartitions("dump_file", "byte_offset"), line, path, mode, partition_by="dump_file")
 
 
 def write_count_index(

@@ -124,7 +124,7 @@ class _WordIds(dict):
             if len(self) > _CACHED_WORDS:
                 self.clear()
             words = text.split(" ")
-            if new := list(set(words) - self.keys()):
+            if new := [w for w in set(words) if w not in self]:
                 found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
                 self.update(zip(new, [np.array(e.ids, np.uint32).tobytes() for e in found], strict=True))
             yield np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)

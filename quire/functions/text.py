@@ -18,46 +18,36 @@ _NOT_DELIMITER = r"[^ \t\n\r\f,.:;?<>{}!\[\]|\-_()']"
 # the end), so a piece holding any other character is skipped whole, not cleaned.
 TOKEN_PATTERN = rf"(?<!{_NOT_DELIMITER})\p{{L}}+(?!{_NOT_DELIMITER})"
 
-_NUMERIC_ENTITY = r"&#([0-9]+|[xX][0-9a-fA-F]+);"
+_NAMED = {"lt": "<", "gt": ">", "quot": '"', "apos": "'", "amp": "&"}
+_REFERENCE = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|lt|gt|quot|apos|amp);"
 
 
-def decode_numeric_entities(col: Column) -> Column:
-    """Replace ``&#NNN;`` and ``&#xHH;`` by the code point they name.
-
-    Rows without ``&#`` skip the array work entirely.
-    """
-    pieces = F.split(col, _NUMERIC_ENTITY)
-    codes = F.regexp_extract_all(col, F.lit(_NUMERIC_ENTITY), 1)
-    chars = F.transform(
-        codes,
-        lambda c: F.decode(
-            F.unhex(
-                F.lpad(
-                    F.when(c.startswith("x") | c.startswith("X"), F.substring(c, 2, 16)).otherwise(
-                        F.hex(c.cast("bigint"))
-                    ),
-                    8,
-                    "0",
-                )
-            ),
-            "UTF-32",
-        ),
-    )
-    joined = F.array_join(
-        F.zip_with(pieces, F.concat(chars, F.array(F.lit(""))), lambda p, c: F.concat(p, c)), ""
-    )
-    return F.when(F.instr(col, "&#") > 0, joined).otherwise(col)
+def _referenced(ref: Column) -> Column:
+    """The character that a reference (without ``&`` and ``;``) names, or the whole reference if there is none."""
+    digits = F.regexp_replace(ref, "^#[xX]?0*", "")
+    point = F.when(ref.rlike("^#[xX]0*[0-9a-fA-F]{1,6}$"), F.conv(digits, 16, 10)).when(
+        ref.rlike("^#0*[0-9]{1,7}$"), digits
+    ).try_cast("bigint")
+    exists = point.between(1, 0x10FFFF) & ~point.between(0xD800, 0xDFFF)
+    out = F.when(exists, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"))
+    for name, char in _NAMED.items():
+        out = out.when(ref == name, F.lit(char))
+    return out.otherwise(F.concat(F.lit("&"), ref, F.lit(";")))
 
 
 def decode_xml_entities(col: Column) -> Column:
-    """Decode the five named XML entities and numeric references in one logical pass.
+    """Decode the five named XML entities and numeric references, each once.
 
-    ``&amp;`` goes last so that text such as ``&amp;lt;`` decodes to ``&lt;``.
+    References to no character stay as they are. Texts without numeric references take
+    plain replacements; ``&amp;`` goes last there so that ``&amp;lt;`` becomes ``&lt;``.
     """
-    out = decode_numeric_entities(col)
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    named = col
+    for name, char in _NAMED.items():
+        named = F.replace(named, F.lit(f"&{name};"), F.lit(char))
+    chars = F.transform(F.regexp_extract_all(col, F.lit(_REFERENCE), 1), _referenced)
+    between = F.split(col, _REFERENCE)
+    joined = F.array_join(F.zip_with(between, F.concat(chars, F.array(F.lit(""))), lambda t, c: F.concat(t, c)), "")
+    return F.when(F.instr(col, "&#") > 0, joined).otherwise(named)
 
 
 def xml_element_text(raw: Column, element: str) -> Column:
@@ -140,4 +130,4 @@ def token_pieces(text: Column) -> Column:
 
 def strip_controls(col: Column) -> Column:
     """Strip characters U+0000 to U+0020 from both ends, as Java's ``String.trim``."""
-    return F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")

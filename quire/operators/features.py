@@ -21,8 +21,8 @@ def parse_label_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     rest = F.expr(f"substr({line_col}, instr({line_col}, '{LABEL_SEPARATOR}') + {len(LABEL_SEPARATOR)})")
-    labels = F.when(rest.rlike("^,+$"), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(rest, ",+$", ""), ",")
+    labels = F.when(rest.rlike(r"^,+\z"), F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(rest, r",+\z", ""), ",")
     )
     return lines.where(F.instr(line, LABEL_SEPARATOR) > 0).select(
         "line_no", F.substring_index(line, LABEL_SEPARATOR, 1).alias("name"), labels.alias("labels")

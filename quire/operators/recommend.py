@@ -7,7 +7,6 @@ broadcasts small sides and splits skewed partitions from measured sizes.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quire.operators.numbering import dense_ids
 from quire.operators.skew import skew_join
-from quire.session import shared_dir
+from quire.session import materialise
 
 
 def count_by_key(ratings: DataFrame, key: str = "product", name: str = "n") -> DataFrame:
@@ -56,65 +55,63 @@ def encode(ratings: DataFrame, ids: DataFrame, keep=("line_id",)) -> DataFrame:
 class FactorModel:
     """An ALS model with the id tables that name its rows.
 
-    ``scale`` is 1 unless the ratings had to be rescaled to train (see :func:`train_als`);
-    predictions and reported factors are always in the original rating units.
+    ``scales`` has ``user_id, scale`` for users whose ratings were divided to train (see
+    :func:`train_als`); predictions and factors are always in the original rating units.
     """
 
     model: ALSModel
     ids: DataFrame
-    scale: float = 1.0
+    scales: DataFrame
 
     def save(self, path: str) -> None:
-        """Store factors, id tables and scale, replacing an earlier model at ``path``."""
+        """Store factors, id tables and scales, replacing an earlier model at ``path``."""
         self.model.write().overwrite().save(f"{path}/als")
         self.ids.write.mode("overwrite").parquet(f"{path}/ids")
-        spark = self.ids.sparkSession
-        spark.createDataFrame([(float(self.scale),)], "scale double").write.mode("overwrite").parquet(f"{path}/scale")
+        self.scales.write.mode("overwrite").parquet(f"{path}/scales")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FactorModel":
-        scale = spark.read.parquet(f"{path}/scale").first()[0]
-        return FactorModel(ALSModel.load(f"{path}/als"), spark.read.parquet(f"{path}/ids"), float(scale))
+        return FactorModel(
+            ALSModel.load(f"{path}/als"), spark.read.parquet(f"{path}/ids"), spark.read.parquet(f"{path}/scales")
+        )
 
     def factors(self) -> DataFrame:
         """``kind, id, features``: one row per user id and per product id."""
-        root = F.lit(float(self.scale) ** 0.5).cast("float")
-        scaled = F.transform(F.col("features"), lambda v: (v * root).cast("float"))
-        u = self.model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("int").alias("id"), scaled.alias("features"))
-        p = self.model.itemFactors.select(F.lit("product").alias("kind"), F.col("id").cast("int").alias("id"), scaled.alias("features"))
+        users = self.model.userFactors.withColumnRenamed("id", "user_id").join(self.scales, "user_id", "left")
+        scaled = F.transform("features", lambda v: (v * F.coalesce("scale", F.lit(1.0))).cast("float"))
+        u = users.select(F.lit("user").alias("kind"), F.col("user_id").cast("int").alias("id"), scaled.alias("features"))
+        p = self.model.itemFactors.select(F.lit("product").alias("kind"), F.col("id").cast("int").alias("id"), "features")
         return u.unionByName(p)
 
     def predict_pairs(self, pairs: DataFrame) -> DataFrame:
         """``user_id, product_id, prediction`` (unclipped dot product) for each given pair."""
-        out = self.model.transform(pairs.select("user_id", "product_id"))
-        pred = F.col("prediction").cast("double") * F.lit(float(self.scale))
+        out = self.model.transform(pairs.select("user_id", "product_id")).join(self.scales, "user_id", "left")
+        pred = F.col("prediction").cast("double") * F.coalesce("scale", F.lit(1.0))
         return out.select("user_id", "product_id", pred.alias("prediction"))
 
 
+def user_scales(encoded: DataFrame, usual: float = 5.0) -> DataFrame:
+    """``user_id, scale`` of users with ratings above ``usual``: the power of two that brings them below."""
+    top = encoded.groupBy("user_id").agg(F.max(F.abs("rating")).alias("top")).where(F.col("top") > usual)
+    return top.select("user_id", F.pow(F.lit(2.0), F.ceil(F.log2(F.col("top") / usual))).alias("scale"))
+
+
 def train_als(
     encoded: DataFrame, ids: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01, seed: int = 42
 ) -> FactorModel:
     """Explicit-rating ALS; every rating row is one observation.
 
+    Some feeds hold values far outside the rating range (for example Unix times read from
+    shifted review blocks), with which the normal equations exceed double precision. Each
+    user's ratings are therefore divided by that user's own power of two, which is 1 for
+    ordinary ratings, and predictions are multiplied back. Other users are not affected.
     Checkpoints in the shared folder keep the iteration lineage short.
-
-    Numerical safeguard: with a small ``reg`` and ratings far outside the usual range
-    (for example Unix times read from shifted review blocks), the normal equations of
-    the Cholesky solve exceed double precision and fail as singular. Only then is the
-    model refitted on ratings divided by a power of two that brings them to the usual
-    range, with the same rank, iterations and ``reg``; predictions are multiplied back.
     """
-    shared_dir(encoded.sparkSession)
-    ratings = encoded.select("user_id", "product_id", F.col("rating").cast("double").alias("rating"))
-    try:
-        return FactorModel(_fit_als(ratings, rank, max_iter, reg, seed), ids)
-    except Exception as exc:
-        if "SingularMatrixException" not in str(exc):
-            raise
-    top = ratings.agg(F.max(F.abs("rating"))).first()[0] or 1.0
-    scale = float(2 ** max(0, math.ceil(math.log2(top / 5.0))))
-    scaled = ratings.withColumn("rating", F.col("rating") / F.lit(scale))
-    return FactorModel(_fit_als(scaled, rank, max_iter, reg, seed), ids, scale)
+    scales = materialise(user_scales(encoded))
+    ratings = encoded.join(scales, "user_id", "left").select(
+        "user_id", "product_id", (F.col("rating") / F.coalesce("scale", F.lit(1.0))).alias("rating")
+    )
+    return FactorModel(_fit_als(ratings, rank, max_iter, reg, seed), ids, scales)
 
 
 def _fit_als(ratings: DataFrame, rank: int, max_iter: int, reg: float, seed: int) -> ALSModel:

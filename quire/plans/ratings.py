@@ -33,6 +33,27 @@ def review_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.kept_reviews(parsed_blocks(spark, tables_dir)).select("block_id", "product", "user", "rating")
 
 
+def review_time_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load day, how many seconds after their review time blocks arrive.
+
+    Each percentile is the smallest lag that at least that share of the day's blocks does
+    not exceed. Repeated blocks count once; blocks without a readable review time do not count.
+    """
+    time = F.regexp_replace(rv.keyed_value(F.col("block"), "review/time"), r"^\s+|\s+\z", "")
+    seconds = F.when(time.rlike(r"^[0-9]{1,12}\z"), time.try_cast("bigint"))
+    blocks = rv.kept_reviews(parsed_blocks(spark, tables_dir)).select(
+        "block_id", F.to_date("loaded_at").alias("day"), (F.unix_seconds("loaded_at") - seconds).alias("lag")
+    )
+    once = blocks.where(F.col("lag").isNotNull()).dropDuplicates(["block_id"])
+    percentiles = [
+        F.expr(f"percentile_disc({p / 100}) within group (order by lag)").cast("bigint").alias(f"p{p}")
+        for p in (50, 90, 95, 99)
+    ]
+    return once.groupBy("day").agg(
+        F.count("*").alias("blocks"), F.min("lag").alias("min_lag"), *percentiles, F.max("lag").alias("max_lag")
+    )
+
+
 def review_block_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Blocks that do not parse, or parse with keys at unexpected positions, with a reason.
 

@@ -1,7 +1,7 @@
 """Approximate aggregates: document frequencies, distinct reviewers and heavy-hitter terms.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1% relative
-standard deviation, so per-key state is a few kilobytes however hot the key. Heavy
+Distinct reviewers use a HyperLogLog sketch per product, which stays small for products
+with few reviews and takes at most some kilobytes however hot the key. Heavy
 hitters use a weighted Misra-Gries summary per partition: each task keeps at most ``k``
 counters, summaries are merged by term, and every estimate undercounts by at most
 ``N / (k + 1)`` where ``N`` is the total weight.
@@ -20,17 +20,24 @@ from quire.plans import ratings as pr
 DOC = ["dump_file", "byte_offset"]
 
 
-def approx_term_document_frequency(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of pages holding each term (HyperLogLog++ per term)."""
-    counts = pi.page_term_counts(spark, tables_dir)
-    doc = F.concat_ws("\u0000", F.col("dump_file"), F.col("byte_offset").cast("string"))
-    return counts.groupBy("term").agg(F.approx_count_distinct(doc, rsd).cast("double").alias("df"))
+def approx_term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of pages holding each term.
+
+    The term counts have one row per page and term, so counting rows is cheaper than any
+    sketch and has no error.
+    """
+    return pi.page_term_counts(spark, tables_dir).groupBy("term").agg(F.count("*").cast("double").alias("df"))
+
+
+def distinct_reviewers(reviews: DataFrame) -> DataFrame:
+    """``product, reviewers``: estimates within a few percent, nearly exact for small products."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user", 14))
+    return reviews.groupBy("product").agg(sketch.cast("double").alias("reviewers"))
 
 
-def approx_product_reviewers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct reviewers of every product (HyperLogLog++ per product)."""
-    reviews = pr.review_records(spark, tables_dir)
-    return reviews.groupBy("product").agg(F.approx_count_distinct("user", rsd).cast("double").alias("reviewers"))
+def approx_product_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct reviewers of every product."""
+    return distinct_reviewers(pr.review_records(spark, tables_dir))
 
 
 def misra_gries(weighted: DataFrame, key: str, weight: str, k: int) -> DataFrame:

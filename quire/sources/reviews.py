@@ -24,7 +24,7 @@ def parse_decimal(text: Column) -> Column:
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _value(line: Column) -> Column:
@@ -94,7 +94,7 @@ def parse_review_blocks(blocks: DataFrame, block_col: str = "block", fields=REVI
 def keyed_value(block: Column, key: str) -> Column:
     """Value of the first line whose key (text before its first tab) is ``key``; '' if none."""
     raw = F.regexp_extract(block, f"(?m)^{key}\t([^\t\n]*)", 1)
-    return F.regexp_replace(raw, "\r$", "")
+    return F.regexp_replace(raw, r"\r\z", "")
 
 
 def kept_reviews(parsed: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def read_review_blocks(spark: SparkSession, path: str, record_sep: str = "\n\n",
 
 # Nested rating line: ``(product,(user,rating))`` with product and user free of commas
 # and parentheses.
-_NESTED = r"^\(([^,()]*),\(([^,()]*),(.*)\)\)$"
+_NESTED = r"^\(([^,()]*),\(([^,()]*),(.*)\)\)\z"
 
 
 def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -141,8 +141,16 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def format_rating(rating: Column) -> Column:
-    """Shortest round-trip decimal text with at least one fractional digit (5.0, 4.5)."""
-    return rating.cast("string")
+    """Shortest round-trip decimal text with at least one fractional digit and no exponent (5.0, 0.0005)."""
+    text = rating.cast("string")
+    scientific = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign, exponent = F.regexp_extract(text, scientific, 1), F.regexp_extract(text, scientific, 4).try_cast("int")
+    digits = F.concat(F.regexp_extract(text, scientific, 2), F.regexp_extract(text, scientific, 3))
+    whole = F.rpad(digits, exponent + 1, "0")  # cut or filled up to the decimal point
+    rest = F.substr(digits, exponent + 2)
+    large = F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), F.regexp_replace(digits, "0+$", ""))
+    return F.when(F.instr(text, "E") > 0, F.concat(sign, F.when(exponent >= 0, large).otherwise(small))).otherwise(text)
 
 
 def rating_line(product: Column, user: Column, rating: Column, style: str = "nested") -> Column:

@@ -1,107 +1,89 @@
 """A plain-Python statement of the stemming rules, used only to check the Spark version.
 
-It follows the rules literally, character by character, with no regular expressions,
-so it shares no code path with the staged Spark expressions it checks.
+Every word is first written as a string of ``v`` and ``c``, a letter for each of its vowels and
+consonants. All conditions of the rules are then questions about the end or the content of that
+string. No regular expressions are used, so no code path is shared with the version under test.
 """
 
 from __future__ import annotations
 
+STEP3 = [("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"), ("izer", "ize"),
+         ("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous"),
+         ("ization", "ize"), ("ation", "ate"), ("ator", "ate"), ("alism", "al"), ("iveness", "ive"),
+         ("fulness", "ful"), ("ousness", "ous"), ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"),
+         ("logi", "log")]
+STEP4 = [("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"), ("ical", "ic"), ("ful", ""),
+         ("ness", "")]
+STEP5 = ["al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent", "ion", "ou",
+         "ism", "ate", "iti", "ous", "ive", "ize"]
 
-def _is_cons(w: str, i: int) -> bool:
-    ch = w[i]
-    if ch in "aeiou":
-        return False
-    if ch == "y":
-        return True if i == 0 else not _is_cons(w, i - 1)
-    return True
 
+def kinds(word: str) -> str:
+    """``v`` for a, e, i, o, u and for y after a consonant, ``c`` for all other letters."""
+    out = ""
+    for letter in word:
+        out += "v" if letter in "aeiou" or (letter == "y" and out.endswith("c")) else "c"
+    return out
 
-def _measure(w: str, end: int) -> int:
-    """Vowel-to-consonant transitions in w[:end]."""
-    return sum(1 for i in range(end - 1) if not _is_cons(w, i) and _is_cons(w, i + 1))
 
+def measure(part: str) -> int:
+    return kinds(part).count("vc")
 
-def _vowel_in(w: str, end: int) -> bool:
-    return any(not _is_cons(w, i) for i in range(end))
 
+def ends_short(part: str) -> bool:
+    """Ends in consonant, vowel, consonant, the last not w, x or y."""
+    return kinds(part).endswith("cvc") and not part.endswith(("w", "x", "y"))
 
-def _double_cons(w: str, end: int) -> bool:
-    return end >= 2 and w[end - 1] == w[end - 2] and _is_cons(w, end - 1)
 
+def ends_double(part: str) -> bool:
+    """Ends in the same letter twice, the last one a consonant (in ``yy`` the first may be a vowel)."""
+    return kinds(part).endswith("c") and part[-2:] == 2 * part[-1]
 
-def _cvc(w: str, end: int) -> bool:
-    i = end - 1
-    if i < 2 or not _is_cons(w, i) or _is_cons(w, i - 1) or not _is_cons(w, i - 2):
-        return False
-    return w[i] not in "wxy"
 
+def replace_longest(word: str, endings: dict[str, str], condition) -> str:
+    """Only the longest matching ending is tried; ``condition`` judges what stands before it."""
+    matching = [e for e in endings if word.endswith(e)]
+    if not matching:
+        return word
+    ending = max(matching, key=len)
+    part = word.removesuffix(ending)
+    return part + endings[ending] if condition(part, ending) else word
 
-STEP3 = [("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"), ("izer", "ize"),
-         ("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous"),
-         ("ization", "ize"), ("ation", "ate"), ("ator", "ate"), ("alism", "al"), ("iveness", "ive"),
-         ("fulness", "ful"), ("ousness", "ous"), ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"),
-         ("logi", "log")]
-STEP4 = [("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"), ("ical", "ic"), ("ful", ""),
-         ("ness", "")]
-STEP5 = ["al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent", "ion", "ou",
-         "ism", "ate", "iti", "ous", "ive", "ize"]
+
+def plural(word: str) -> str:
+    return replace_longest(word, {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}, lambda part, ending: True)
+
+
+def past_or_adverb(word: str) -> str:
+    if word.endswith("eed"):
+        return replace_longest(word, {"eed": "ee"}, lambda part, _: measure(part) > 0)
+    part = replace_longest(word, {"ed": "", "ing": "", "ly": ""}, lambda part, _: "v" in kinds(part))
+    if part == word:
+        return word
+    if part.endswith(("at", "bl", "iz")):
+        return part + "e"
+    if ends_double(part):
+        return part if part[-1] in "lsz" else part[:-1]
+    return part + "e" if measure(part) == 1 and ends_short(part) else part
 
 
-def _longest(w: str, suffixes):
-    best = None
-    for s in suffixes:
-        if w.endswith(s) and (best is None or len(s) > len(best)):
-            best = s
-    return best
+def final_letters(word: str) -> str:
+    if word.endswith("e"):
+        part = word[:-1]
+        if measure(part) > 1 or (measure(part) == 1 and not ends_short(part)):
+            word = part
+    return word[:-1] if word.endswith("ll") and measure(word) > 1 else word
 
 
 def stem(word: str) -> str:
     if len(word) < 3:
         return word
-    w = word
-    # stage 1
-    if w.endswith("sses"):
-        w = w[:-2]
-    elif w.endswith("ies"):
-        w = w[:-3] + "i"
-    elif w.endswith("s") and len(w) >= 2 and w[-2] != "s":
-        w = w[:-1]
-    # stage 2 and its tidy-up
-    if w.endswith("eed"):
-        if _measure(w, len(w) - 3) > 0:
-            w = w[:-1]
-    else:
-        suf = next((s for s in ("ed", "ing", "ly") if w.endswith(s)), None)
-        if suf and _vowel_in(w, len(w) - len(suf)):
-            w = w[: len(w) - len(suf)]
-            if w.endswith(("at", "bl", "iz")):
-                w = w + "e"
-            elif _double_cons(w, len(w)):
-                if w[-1] not in "lsz":
-                    w = w[:-1]
-            elif _measure(w, len(w)) == 1 and _cvc(w, len(w)):
-                w = w + "e"
-    # stages 3 and 4
-    for rules in (STEP3, STEP4):
-        suf = _longest(w, [s for s, _ in rules])
-        if suf is not None:
-            rest = len(w) - len(suf)
-            if _measure(w, rest) > 0:
-                w = w[:rest] + dict(rules)[suf]
-    # stage 5
-    suf = _longest(w, STEP5)
-    if suf is not None:
-        rest = len(w) - len(suf)
-        ok = _measure(w, rest) > 1
-        if suf == "ion":
-            ok = ok and rest >= 1 and w[rest - 1] in "st"
-        if ok:
-            w = w[:rest]
-    # stage 6
-    if w.endswith("e"):
-        m = _measure(w, len(w))
-        if m > 1 or (m == 1 and not _cvc(w, len(w) - 1)):
-            w = w[:-1]
-    if w.endswith("l") and _double_cons(w, len(w)) and _measure(w, len(w)) > 1:
-        w = w[:-1]
-    return w
+    word = past_or_adverb(plural(word))
+    for endings in (dict(STEP3), dict(STEP4)):
+        word = replace_longest(word, endings, lambda part, _: measure(part) > 0)
+    word = replace_longest(
+        word,
+        dict.fromkeys(STEP5, ""),
+        lambda part, ending: measure(part) > 1 and (ending != "ion" or part.endswith(("s", "t"))),
+    )
+    return final_letters(word)

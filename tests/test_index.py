@@ -71,14 +71,11 @@ def test_bag_map_round_trip_and_last_value_wins(spark):
     assert [(e.term, e["count"]) for e in back] == [("a", 1), ("b", 2)]
 
 
-def test_expand_bag_matches_sample_pair(spark):
-    # A three-word title with two entries of counts 3 and 5, invented for the test.
-    line = spark.createDataFrame([("Alan Mathison Turing <comput,3>,<machin,5>",)], "value string")
-    parsed = ix.read_index_lines(line, "bracket").select(
-        "key", F.transform("entries", lambda e: F.struct(e["value"].alias("term"), e["count"].alias("count"))).alias("terms")
-    )
-    seq = parsed.select(F.concat("key", F.lit("\t"), ix.expand_bag(F.col("terms"))).alias("s")).first().s
-    assert seq == "Alan Mathison Turing\tcomput comput comput machin machin machin machin machin"
+def test_expand_bag_repeats_terms_by_their_counts(spark):
+    bags = [(1, [("b", 1), ("a", 2)]), (2, [])]
+    df = spark.createDataFrame(bags, "i int, terms array<struct<term:string,count:bigint>>")
+    got = {r.i: r.s for r in df.select("i", ix.expand_bag(F.col("terms")).alias("s")).collect()}
+    assert got == {1: "b a a", 2: ""}
 
 
 def test_vocabulary_by_first_appearance(spark):

@@ -88,3 +88,36 @@ def test_skew_join_equals_plain_join(spark):
         a = sorted(skew_join(big, small, ["k"], how, fraction=0.1).collect())
         b = sorted(big.join(small, ["k"], how).collect())
         assert a == b
+
+
+def test_only_one_carriage_return_is_removed(spark):
+    df = spark.createDataFrame([("a\tU\r\r", "(P,(U,1.0))\r")], "block string, line string")
+    assert df.select(rv._strip_cr(F.col("block")).alias("s")).first().s == "a\tU\r"
+    assert rv.parse_rating_lines(df).first().reason is not None
+
+
+def test_ratings_are_written_without_exponent(spark):
+    cases = {1388534400.0: "1388534400.0", 0.0005: "0.0005", 4.5: "4.5", -12345678.9: "-12345678.9", 1e10: "10000000000.0"}
+    df = spark.createDataFrame([(c,) for c in cases], "r double")
+    assert {r.r: r.s for r in df.select("r", rv.format_rating(F.col("r")).alias("s")).collect()} == cases
+
+
+def test_extreme_values_of_one_user_leave_other_predictions_alone(spark):
+    # Ratings invented for the test: users like odd or even products, and one user has Unix times.
+    rows = [(u, p, 5.0 if (u + p) % 2 else 1.0) for u in range(20) for p in range(12)]
+    rows += [(99, p, 1388534400.0 + p) for p in range(12)]
+    encoded = spark.createDataFrame(rows, "user_id int, product_id int, rating double")
+    model = rc.train_als(encoded, encoded.select(F.lit("user").alias("kind")))
+    assert [r.user_id for r in model.scales.collect()] == [99]
+    ordinary = encoded.where("user_id < 99")
+    error = rc.pair_error(ordinary, model.predict_pairs(rc.distinct_pairs(ordinary))).first().mse
+    assert error < 0.4  # their variance is 4
+
+
+def test_distinct_reviewers_are_close_for_small_products(spark):
+    from quire.plans.sketches import distinct_reviewers
+
+    reviews = spark.range(45_000).select(
+        (F.col("id") % 3000).cast("string").alias("product"), F.sha1(F.col("id").cast("string").cast("binary")).alias("user")
+    )
+    assert distinct_reviewers(reviews).where("abs(reviewers - 15) > 0.75").count() == 0

@@ -88,3 +88,12 @@ def test_tokens_match_a_plain_python_split_on_every_page(spark, data_root):
     for key, text in texts.items():
         expected = [p.lower() for p in delimiters.split(text) if p and p.isalpha()]
         assert [t for _, t in sorted(got.get(key, []))] == expected, key
+
+
+def test_references_decode_once_and_never_fail(spark):
+    cases = {
+        "&#38;lt;": "&lt;", "&amp;lt;": "&lt;", "&#65;&#x42;&lt;": "AB<", "&#x110000;": "&#x110000;",
+        "&#99999999999999999999;": "&#99999999999999999999;", "&#xD800; &#0;": "&#xD800; &#0;", "&#x1F600;&other;": "😀&other;",
+    }
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    assert {r.t: r.d for r in df.select("t", tx.decode_xml_entities(F.col("t")).alias("d")).collect()} == cases

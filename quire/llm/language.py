@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.llm.rows import fold, per_batch
@@ -61,17 +61,16 @@ def profile(text: str | None) -> np.ndarray | None:
     return total / max(np.linalg.norm(total), 1e-9)
 
 
-def train(docs: DataFrame, max_rows: int = 5_000) -> dict[str, np.ndarray]:
+def train(docs: DataFrame, max_rows: int = 1_000) -> dict[str, np.ndarray]:
     """Language vectors from the rows with a text and a ``lang``.
 
-    At most ``max_rows`` texts of each language are bundled, chosen by a hash of their id. Each task
-    adds up its texts, so one vector per task and language is shuffled.
+    At most ``max_rows`` texts of each language are bundled, chosen by a hash of their id. With
+    up to 1,000 Spark cuts each task's rows to that number before it shuffles them by language. Each
+    task adds up its texts, so few vectors are shuffled.
     """
-    from pyspark.sql import Window
-
     known = docs.where("text is not null and lang is not null")
-    per_task = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(_SEED)), "doc_id")
-    ids = known.select("doc_id", "lang").withColumn("n", F.row_number().over(per_task)).where(F.col("n") <= max_rows)
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(_SEED)), "doc_id")
+    ids = known.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= max_rows)
     sample = known.select("doc_id", "lang", "text").join(ids.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi")
 
     def make():

@@ -9,7 +9,7 @@ ids joined again in order.
 2. *Encode.* All lists that hold the same words meet in one task, which encodes each word once.
 3. *Reassemble.* The ids go back to their block, take their places, and the documents' ids follow.
 
-A word is shuffled once per block, however often the block repeats it, so frequent words make no hot
+Blocks are written bucketed by name, so only words and their ids are shuffled, not the places. A word is shuffled once per block, however often the block repeats it, so frequent words make no hot
 group. Decoding looks every id up in the table of token bytes.
 """
 
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.rows import per_batch
-from quire.session import materialise, spread
+from quire.session import run_dir, spread
 
 #: How a text is cut before byte pairs are merged, as the vocabulary's publisher gives it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,6 +60,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _dealt_order(dealt: np.ndarray) -> np.ndarray:
+    """The places of a block's words in the order in which its lists hold them."""
+    return np.argsort(dealt, kind="stable")
+
+
 class _Places(dict):
     """Numbers words in the order in which they are first looked up."""
 
@@ -81,11 +86,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], lists: int) -> Iterator[pa.Record
 
     def rows():
         words = [w[0] if isinstance(w, tuple) else f" {w}" for w in places]
-        dealt = np.array([zlib.crc32(w.encode()) % lists for w in words], np.int32)
-        order = np.argsort(dealt, kind="stable")
+        dealt = np.array([zlib.crc32(w.encode()) % lists for w in words], np.min_scalar_type(lists))
+        order = _dealt_order(dealt)
         ends = np.searchsorted(dealt[order], np.arange(lists + 1))
-        name = uuid4().hex  # the checkpoint fixes it
-        yield name, -1, ids, counts, _pack((_planes(np.frombuffer(b"".join(found), np.uint32)), order))
+        name = uuid4().hex  # the written table fixes it
+        yield name, -1, ids, counts, _pack((_planes(np.frombuffer(b"".join(found), np.uint32)), dealt))
         for k in range(lists):
             if ends[k] < ends[k + 1]:
                 yield name, k, None, None, _pack([words[i] for i in order[ends[k] : ends[k + 1]]])
@@ -137,15 +142,27 @@ def _encode_lists(lists: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
         return convert
 
-    return per_batch(lists, make, _ROWS)
+    return per_batch(lists, make, lists.schema)
+
+
+def _write_blocks(blocks: DataFrame, buckets: int) -> DataFrame:
+    """The blocks from a table bucketed by their name, which joins by name read without a shuffle."""
+    spark, name = blocks.sparkSession, f"word_blocks_{uuid4().hex}"
+    files = blocks.write.bucketBy(buckets, "block").option("path", run_dir(spark, "word-blocks"))
+    files.saveAsTable(name)
+    written = spark.table(name)
+    spark.sql(f"drop table {name}")  # only its catalog entry; the files stay
+    return written
 
 
-def _reassemble(block: pa.Table) -> pa.Table:
+def _reassemble(block: pa.Table, encoded: pa.Table) -> pa.Table:
     """The token ids of a block's documents from its places and its encoded word lists."""
-    rows = sorted(block.select(["list", "doc_ids", "n_words", "packed"]).to_pylist(), key=lambda r: r["list"])
-    planes, order = _unpack(rows[0]["packed"])
+    row = block.to_pylist()[0]
+    planes, dealt = _unpack(row["packed"])
+    order = _dealt_order(dealt)
     places = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
-    parts = [_unpack(r["packed"]) for r in rows[1:]]
+    rows = sorted(encoded.select(["list", "packed"]).to_pylist(), key=lambda r: r["list"])
+    parts = [_unpack(r["packed"]) for r in rows]
     if not parts:
         parts = [(np.zeros(0, np.int32), np.zeros(0, np.int32))]
     counts, flat = (np.concatenate(p) for p in zip(*parts, strict=True))
@@ -154,14 +171,14 @@ def _reassemble(block: pa.Table) -> pa.Table:
     count_at, start_at = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
     count_at[order], start_at[order] = counts, starts
     out, at = [], 0
-    for n in rows[0]["n_words"]:
+    for n in row["n_words"]:
         words = places[at : at + n]
         at += n
         sizes = count_at[words]
         total = int(sizes.sum())
         first = np.repeat(start_at[words] - (np.cumsum(sizes) - sizes), sizes)
         out.append(flat[first + np.arange(total)])
-    return pa.table({"doc_id": pa.array(rows[0]["doc_ids"], pa.int64()), "ids": pa.array(out, pa.list_(pa.int32()))})
+    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.array(out, pa.list_(pa.int32()))})
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -173,10 +190,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     spark = docs.sparkSession
     lists = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = spread(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    blocks = materialise(rows.mapInArrow(lambda batches: _blocks(batches, lists), _ROWS))
-    words = blocks.where("list >= 0").repartition(lists, "list")
-    parts = blocks.where("list < 0").unionByName(_encode_lists(words, ranks))
-    return parts.groupBy("block").applyInArrow(_reassemble, "doc_id long, ids array<int>")
+    blocks = _write_blocks(rows.mapInArrow(lambda batches: _blocks(batches, lists), _ROWS), lists)
+    words = blocks.where("list >= 0").select("block", "list", "packed").repartition(lists, "list")
+    places = blocks.where("list < 0").select("block", "doc_ids", "n_words", "packed")
+    encoded = _encode_lists(words, ranks).groupBy("block")
+    return places.groupBy("block").cogroup(encoded).applyInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -10,6 +10,7 @@ stands before it.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,12 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
 
 _BLOCK_IDS = 1 << 20
 _SLOTS = 17  # bits of the hash table in which pairs are counted
 _PER_ROUND = 4096
 _MIN_COUNT = 32
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 500_000
+_MARKS = string.punctuation.replace("'", "")  # an apostrophe may belong to the letters after it
 _FILE = (
     "shard int, block int, doc_ids array<long>, n_tokens array<int>, "
     "first_rule int, rules array<int>, lengths array<int>, symbols array<int>"
@@ -87,14 +90,16 @@ def expansion_lengths(first: int, rules: np.ndarray) -> np.ndarray:
 
 def expand(symbols: np.ndarray, first: int, rules: np.ndarray) -> np.ndarray:
     """The ids that a run of symbols stands for."""
-    while (new := symbols >= first).any():
-        at = np.cumsum(new + 1) - new - 1  # where each symbol's first part goes
-        wider = np.empty(len(symbols) + int(new.sum()), symbols.dtype)
-        wider[at] = symbols
-        parts = rules[symbols[new] - first]
-        wider[at[new]], wider[at[new] + 1] = parts[:, 0], parts[:, 1]
-        symbols = wider
-    return symbols
+    # every symbol's ids stand in one table: the plain ids first, then those of each rule
+    texts: list[bytes] = []
+    for pair in rules.tolist():
+        texts.append(b"".join(texts[s - first] if s >= first else s.to_bytes(4, "little") for s in pair))
+    table = np.concatenate([np.arange(first, dtype=np.uint32), np.frombuffer(b"".join(texts), np.uint32)])
+    sizes = np.concatenate([np.ones(first, np.int64), np.array([len(t) // 4 for t in texts], np.int64)])
+    starts = np.cumsum(sizes) - sizes
+    size = sizes[symbols]
+    ends = np.cumsum(size)
+    return table[np.repeat(starts[symbols] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def ids_between(
@@ -111,22 +116,44 @@ def ids_between(
 
 
 class _WordIds(dict):
-    """Token ids by blank-separated piece of text, as bytes; pieces are tokenised when first seen.
+    """Token ids by word, as bytes; a word is tokenised when first seen.
 
-    The tokenizer never joins what a blank separates, so pieces can be encoded one by one.
+    The tokenizer never joins what white space separates, nor a letter and the punctuation after it.
+    So words can be encoded one by one, and ``word``, ``Word`` and ``word,`` need one encoding.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, definition: str):
+        tokenizer = Tokenizer.from_str(definition)
+        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        tokenizer.normalizer = Sequence([])  # words are normalised before they are looked up
+        tokenizer.encode_special_tokens = True
+        self.encode = tokenizer.encode
+
+    def _parts(self, word: str) -> tuple[str, ...]:
+        word = self.normalize(word)
+        letters = word.rstrip(_MARKS)
+        return (letters, word[len(letters) :]) if letters[-1:].isalpha() else (word,)
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {w: self._parts(w) for w in words}
+        new = list({p for found in parts.values() for p in found if p not in self})
+        encoded = self.encode(new, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32).tobytes()
+        ends = 4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(new)), "right")
+        start = 0
+        for part, end in zip(new, ends.tolist(), strict=True):
+            self[part] = ids[start:end]
+            start = end
+        for word, found in parts.items():
+            self[word] = b"".join(map(self.__getitem__, found))
 
     def of(self, texts: Iterator[str]) -> Iterator[np.ndarray]:
         for text in texts:
             if len(self) > _CACHED_WORDS:
                 self.clear()
-            words = text.split(" ")
-            if new := [w for w in set(words) if w not in self]:
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.update(zip(new, [np.array(e.ids, np.uint32).tobytes() for e in found], strict=True))
+            words = text.replace("\n", " ").split(" ")
+            if new := {w for w in set(words) if w not in self}:
+                self._learn(new)
             yield np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)
 
 
@@ -141,9 +168,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end: int = 1) -> No
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        encoder = Tokenizer.from_str(shared.value)
-        encoder.encode_special_tokens = True
-        words, shard, number = _WordIds(encoder), TaskContext.get().partitionId(), 0
+        words, shard, number = _WordIds(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
 
         def block() -> pa.RecordBatch:

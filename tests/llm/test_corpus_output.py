@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 from quire.llm import byte_bpe, chat, grammar, mixing
 
 TEXTS = ["Hello  world, it's 12 o'clock.\n\nNext line ", None, "", " lead", "Ünïcode — 漢字 😀 ... <|endoftext|>", "the cat the cat " * 400]
+# Made up for the test: marks, apostrophes and combining accents where words may be cut.
+TEXTS += ["'tis a'stop, it's'; e\u0301, x=\u0338 \u0301a ΟΔΟΣ. İx!? $$$a...'s\n\n'll\tA1,2 \u00a0b\x1cc ﬁ²; <|x|>'re"]
 
 
 def test_sources_meet_their_targets(documents):

@@ -8,6 +8,7 @@ distributed job; the model stays in tables on the executors.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from quire.plans import indexing as pi
 from quire.session import materialise, run_dir, table
 from quire.sinks.text import write_lines
 
+log = logging.getLogger(__name__)
+
 DOC = ["dump_file", "byte_offset"]
 ROW_ORDER = ["label", "dump_file", "byte_offset"]
 
@@ -124,10 +127,17 @@ def score_tests(model: nb.NaiveBayesModel, split: SplitResult) -> DataFrame:
 
 
 def _model(spark: SparkSession, tables_dir: str, split: SplitResult) -> nb.NaiveBayesModel:
-    """Train, save to the shared folder and load back, so scoring reads stored tables."""
+    """Train, save to the shared folder and load back, so scoring reads stored tables.
+
+    The numbers of labels and features are logged and stored with the model.
+    """
     path = run_dir(spark, "naive_bayes_model")
     train_model(split).save(path)
-    return nb.NaiveBayesModel.load(spark, path)
+    model = nb.NaiveBayesModel.load(spark, path)
+    model.dimensions().write.parquet(f"{path}/dimensions")
+    size = spark.read.parquet(f"{path}/dimensions").first()
+    log.info("model at %s: %d labels, %d features", path, size["num_labels"], size["num_features"])
+    return model
 
 
 # -- queries ---------------------------------------------------------------------------
@@ -137,7 +147,7 @@ def profession_bags(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Labelled forward-index bags; also written as the labelled index ordered by label."""
     rows = materialise(profession_bag_rows(spark, tables_dir))
     _write_labelled(rows, out_dir or run_dir(spark, "profession_bags"))
-    return rows
+    return rows.orderBy(*ROW_ORDER)
 
 
 def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +160,7 @@ def profession_term_prune(spark: SparkSession, tables_dir: str, threshold: int =
     pruned = ix.prune_rare_terms(profession_bag_rows(spark, tables_dir), DOC, threshold)
     out = materialise(pruned.select("label", "title", *DOC, "terms"))
     _write_labelled(out, out_dir or run_dir(spark, "profession_term_prune"))
-    return out
+    return out.orderBy(*ROW_ORDER)
 
 
 def profession_vector_split(

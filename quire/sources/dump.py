@@ -8,7 +8,6 @@ gzip files read one task per file.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,14 +91,15 @@ def read_tagged_records(
     """Spans from a literal start tag through the first following end tag, tags included.
 
     Returns ``file`` (the file's base name without a ``.gz`` suffix), ``offset`` (byte
-    position of the start tag in the uncompressed file) and ``record``. A span with no end
-    tag before the next start tag or the end of the file gives no row, and text between
-    records gives none.
+    position of the start tag in the uncompressed file) and ``record``. Start tags inside an
+    open record belong to it. A span with no end tag before the end of the file gives no
+    row, and text between records gives none.
 
     The text source splits each file on the start tag. Offsets need the byte length of
     every earlier chunk of the same file: each task sums the chunks of its own split
     (chunks of a split are contiguous and in file order), and a small per-split table of
-    totals supplies the bytes of the earlier splits. Only that table moves between tasks.
+    totals supplies the bytes of the earlier splits. Besides that table, only records that
+    hold further start tags or begin a split move between tasks, to be put together.
     """
     tag_bytes = len(start_tag.encode("utf-8"))
     chunks = _scan_chunks(spark, path, start_tag)
@@ -108,6 +108,7 @@ def read_tagged_records(
     block_sizes = chunks.groupBy("file_path", "block_start").agg(
         F.sum(F.octet_length("value") + F.lit(tag_bytes)).alias("block_bytes"),
         F.count("*").alias("block_chunks"),
+        F.count_if(F.contains("value", F.lit(end_tag))).alias("block_ends"),
     )
     w = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     block_offsets = block_sizes.select(
@@ -115,73 +116,82 @@ def read_tagged_records(
         "block_start",
         F.coalesce(F.sum("block_bytes").over(w), F.lit(0)).alias("bytes_before"),
         F.coalesce(F.sum("block_chunks").over(w), F.lit(0)).alias("chunks_before"),
+        F.coalesce(F.sum("block_ends").over(w), F.lit(0)).alias("ends_before"),
     )
 
-    local = chunks.mapInArrow(_running_offsets(tag_bytes), _LOCAL_SCHEMA)
+    local = chunks.mapInArrow(_running_offsets(tag_bytes, end_tag), _LOCAL_SCHEMA)
     joined = local.join(block_offsets, ["file_path", "block_start"], "inner")
     # The file's first chunk is the text before its first start tag: not a record.
-    first_chunk = (F.col("chunks_before") + F.col("chunk_no")) == 0
-    value = F.col("value")
-    record = F.concat(F.lit(start_tag), F.substring_index(value, end_tag, 1), F.lit(end_tag))
-    offset = F.col("bytes_before") + F.col("local_offset") - F.lit(tag_bytes)
-    return joined.where(~first_chunk & (F.instr(value, end_tag) > 0)).select(
-        file_name(F.col("file_path")).alias("file"),
-        offset.cast("bigint").alias("offset"),
-        record.alias("record"),
+    found = joined.where(F.col("chunks_before") + F.col("chunk_no") > 0).select(
+        "file_path",
+        (F.col("bytes_before") + F.col("local_offset") - F.lit(tag_bytes)).cast("bigint").alias("offset"),
+        (F.col("ends_before") + F.col("local_ends")).alias("record_no"),
+        "value",
+        (F.col("follows_end") & F.contains("value", F.lit(end_tag))).alias("whole"),
+    )
+    parts = F.array_sort(F.collect_list(F.struct("offset", "value")))
+    put_together = (
+        found.where(~F.col("whole"))
+        .groupBy("file_path", "record_no")
+        .agg(parts.alias("parts"))
+        .select("file_path", F.col("parts")[0]["offset"].alias("offset"), F.array_join("parts.value", start_tag).alias("value"))
+        .where(F.contains("value", F.lit(end_tag)))
+    )
+    return (
+        found.where("whole")
+        .select("file_path", "offset", "value")
+        .union(put_together)
+        .select(
+            file_name(F.col("file_path")).alias("file"),
+            "offset",
+            F.concat(F.lit(start_tag), F.substring_index("value", end_tag, 1), F.lit(end_tag)).alias("record"),
+        )
     )
 
 
-_LOCAL_SCHEMA = T.StructType(
-    [
-        T.StructField("value", T.StringType()),
-        T.StructField("file_path", T.StringType()),
-        T.StructField("block_start", T.LongType()),
-        T.StructField("chunk_no", T.LongType()),
-        T.StructField("local_offset", T.LongType()),
-    ]
+_LOCAL_SCHEMA = (
+    "value string, file_path string, block_start long, chunk_no long, local_offset long, local_ends long, follows_end boolean"
 )
 
 
-def _running_offsets(tag_bytes: int):
-    """Per-partition pass numbering each split's chunks and summing their bytes.
+def _running_offsets(tag_bytes: int, end_tag: str):
+    """Per-partition pass that gives each chunk its place within its split.
 
-    A split's chunks arrive contiguously and in file order within one task, so a
-    running total carried across Arrow batches gives each chunk's byte position
-    relative to the split's first chunk.
+    A split's chunks arrive contiguously and in file order within one task, so running
+    totals of chunks, bytes and chunks with an end tag are carried across Arrow batches.
+    ``follows_end`` tells whether the chunk before it in the split holds an end tag.
     """
 
     def run(batches):
+        import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        carry: dict[tuple[str, int], tuple[int, int]] = {}
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            n = pc.add(pc.binary_length(rb.column("value")), tag_bytes).to_numpy(zero_copy_only=False)
-            pdf = pd.DataFrame(
-                {"f": rb.column("file_path").to_pandas(), "b": rb.column("block_start").to_pandas(), "n": n}
-            )
-            groups = pdf.groupby(["f", "b"], sort=False)
-            chunk_no = groups.cumcount().to_numpy()
-            local = (groups["n"].cumsum() - pdf["n"]).to_numpy()
-            base_chunks = [carry.get(k, (0, 0))[0] for k in zip(pdf["f"], pdf["b"])]
-            base_bytes = [carry.get(k, (0, 0))[1] for k in zip(pdf["f"], pdf["b"])]
-            chunk_no = chunk_no + pd.Series(base_chunks).to_numpy()
-            local = local + pd.Series(base_bytes).to_numpy()
-            last = pdf.assign(c=chunk_no, o=local).groupby(["f", "b"], sort=False).tail(1)
-            for f, b, c, o, nn in zip(last["f"], last["b"], last["c"], last["o"], last["n"]):
-                carry[(f, b)] = (int(c) + 1, int(o) + int(nn))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rb.column("value"),
-                    rb.column("file_path"),
-                    rb.column("block_start"),
-                    pa.array(chunk_no, pa.int64()),
-                    pa.array(local, pa.int64()),
-                ],
-                names=["value", "file_path", "block_start", "chunk_no", "local_offset"],
-            )
+        split, chunks, size, ends, ended = None, 0, 0, 0, False
+        for batch in batches:
+            start = 0
+            while start < batch.num_rows:
+                here = (batch.column("file_path")[start].as_py(), batch.column("block_start")[start].as_py())
+                if here != split:
+                    split, chunks, size, ends, ended = here, 0, 0, 0, False
+                rest = batch.slice(start)
+                same = pc.and_(pc.equal(rest.column("file_path"), here[0]), pc.equal(rest.column("block_start"), here[1]))
+                other = pc.index(same, False).as_py()
+                rows = rest if other < 0 else rest.slice(0, other)
+                sizes = pc.add(pc.binary_length(rows.column("value")), tag_bytes).to_numpy(zero_copy_only=False).astype(np.int64)
+                has_end = pc.match_substring(rows.column("value"), end_tag).to_numpy(zero_copy_only=False)
+                places = [
+                    chunks + np.arange(rows.num_rows),
+                    size + np.cumsum(sizes) - sizes,
+                    ends + np.cumsum(has_end) - has_end,
+                    np.concatenate([[ended], has_end[:-1]]).astype(bool),
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, *map(pa.array, places)],
+                    names=[*rows.schema.names, "chunk_no", "local_offset", "local_ends", "follows_end"],
+                )
+                start += rows.num_rows
+                chunks, size, ends, ended = chunks + rows.num_rows, size + int(sizes.sum()), ends + int(has_end.sum()), bool(has_end[-1])
 
     return run
 

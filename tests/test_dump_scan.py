@@ -17,23 +17,25 @@ def _brute(data: bytes, start: bytes, end: bytes):
         s = data.find(start, pos)
         if s < 0:
             return out
-        nxt = data.find(start, s + len(start))
         e = data.find(end, s + len(start))
-        if e >= 0 and (nxt < 0 or e < nxt):
-            out.append((s, data[s : e + len(end)].decode("utf-8")))
-        pos = s + len(start)
+        if e < 0:
+            return out
+        pos = e + len(end)
+        out.append((s, data[s:pos].decode("utf-8")))
 
 
 def _files(folder: str, n_files: int = 3):
-    # Page records invented for the test, with accented text and a cut-off last record.
+    # Page records invented for the test, with accented text, start tags inside records, stray end tags and a cut-off last record.
     rng = random.Random(3)
     os.makedirs(folder, exist_ok=True)
     expected = {}
     for f in range(n_files):
         parts = [b"<mediawiki>\n  <siteinfo>x</siteinfo>\n"]
         for i in range(40):
-            body = " ".join(rng.choice(["caf\xe9", "αβ", "word", "<pag>", "x"]) for _ in range(rng.randint(0, 60)))
+            body = " ".join(rng.choice(["caf\xe9", "αβ", "word", "<pag>", "x"] + ["<page>"] * (i % 9 == 0)) for _ in range(rng.randint(0, 60)))
             parts.append(f"  <page>\n    <title>T{f}-{i}</title>\n    <text>{body}</text>\n  </page>\n".encode())
+            if i % 7 == 0:
+                parts.append(b"</page> between records </page>")
         parts.append(b"  <page><title>cut")
         data = b"".join(parts)
         name = f"dump-{f}.xml"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quire.llm.rows import fold, per_batch
-from quire.session import materialise, spread
+from quire.session import run_dir, spread
 
 _DISCOUNT = 0.75
 _SPREAD = 3.0  # standard errors by which an expression's share of texts must differ between classes
@@ -185,7 +185,10 @@ def train(
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(5)) == 0
     counted = sample.where(~for_curve)
     texts = {r["toxic"]: r["count"] for r in counted.groupBy("toxic").count().collect()}
-    ratios = log_ratios(materialise(pair_counts(counted)), texts, max_expressions)
+    path = run_dir(docs.sparkSession, "word-pairs")  # read several times, a few columns each
+    pairs = pair_counts(counted)
+    pairs.write.option("compression", "zstd").parquet(path)
+    ratios = log_ratios(docs.sparkSession.read.schema(pairs.schema).parquet(path), texts, max_expressions)
     held = sample.where(for_curve)
     judged = _with_ratio(held, ratios).select("toxic", "_ratio").toPandas()
     if judged["toxic"].nunique() < 2:

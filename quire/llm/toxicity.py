@@ -123,14 +123,17 @@ def mean_log_ratio(text: str | None, ratios: dict[str, float]) -> float:
     return sum([get(p, 0.0) + get(p[p.index(" ") + 1 :], 0.0) for p in pairs]) / len(pairs)
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a slightly regularised logistic curve, by Newton's method."""
+def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of a slightly regularised logistic curve, by Newton's method.
+
+    A point counts ``weight`` times.
+    """
     scale = x.std() or 1.0
     design, beta = np.column_stack([x / scale, np.ones_like(x)]), np.zeros(2)
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        slope = design.T @ (y - p) - 0.01 * beta
-        step = np.linalg.solve(design.T @ (design * (p * (1 - p))[:, None]) + 0.01 * np.eye(2), slope)
+        slope = design.T @ (weight * (y - p)) - 0.01 * beta
+        step = np.linalg.solve(design.T @ (design * (weight * p * (1 - p))[:, None]) + 0.01 * np.eye(2), slope)
         beta += step / max(1.0, np.abs(step).max())
     return float(beta[0] / scale), float(beta[1])
 
@@ -169,12 +172,14 @@ def train(
     """Learn from the documents that ``labels (doc_id, toxic)`` marks.
 
     At most ``max_rows`` different texts of each class are used, chosen by a hash of their id. A
-    fifth of them is left out of the counts and sets the curve from ratio to probability. Rows with
-    a null id or label are ignored. Without both classes every text scores the toxic share.
+    fifth of them is left out of the counts and sets the curve from ratio to probability; each class
+    has the weight of all its labelled texts there, so the curve doesn't depend on ``max_rows``. Rows
+    with a null id or label are ignored. Without both classes every text scores the toxic share.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("h"))
     once = hashed.join(known.distinct(), "doc_id").groupBy("h", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    labelled = {r["toxic"]: r["count"] for r in once.groupBy("toxic").count().collect()}
     by_hash = F.xxhash64("doc_id", F.lit(7))
     chosen = [
         once.where(F.col("toxic") == c).orderBy(by_hash, "doc_id").limit(max_rows).select("doc_id", "toxic")
@@ -194,7 +199,8 @@ def train(
     if judged["toxic"].nunique() < 2:
         share = judged["toxic"].mean() if len(judged) else 0.0
         return ToxicityModel(ratios, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    return ToxicityModel(ratios, *_fit_logistic(judged["_ratio"].to_numpy(), judged["toxic"].to_numpy()))
+    weight = judged["toxic"].map(labelled) / judged.groupby("toxic")["toxic"].transform("size")
+    return ToxicityModel(ratios, *_fit_logistic(*(c.to_numpy() for c in (judged["_ratio"], judged["toxic"], weight))))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:

@@ -18,6 +18,15 @@ def test_held_out_toxicity(spark, data_root):
     assert found.get((0, 1), 0) / found[0, 0] < 0.02
 
 
+def test_bounded_sample_keeps_the_toxic_share(spark, documents):
+    # Texts invented for the test: none says anything about its label, and one in ten is labelled toxic.
+    docs = documents(*(f"text number {i}" for i in range(1000)))
+    labels = spark.range(1000).selectExpr("id as doc_id", "int(id % 10 = 0) as toxic")
+    for max_rows in (60, 1000):
+        scores = toxicity.train(docs, labels, max_rows=max_rows).add_score(docs).toPandas()["score"]
+        assert scores.between(0.05, 0.2).all()
+
+
 def test_toxicity_of_odd_rows(spark, odd):
     labels = spark.createDataFrame([(3, 1), (6, 0), (9, 1), (None, 0), (2, None)], "doc_id long, toxic int")
     rows = toxicity.score_toxicity(odd, labels).collect()

@@ -45,12 +45,20 @@ def number_rows(
     # one row per (partition, group): where the group starts in the partition and its size
     firsts = tagged.groupBy("_pid", *group).agg(F.min("_local").alias("_first"), F.count("*").alias("_n"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    of = [f"_of{k}" for k in range(len(group))]
     offsets = firsts.select(
-        "_pid", *group, "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
+        F.col("_pid").alias("_in"),
+        *(F.col(c).alias(o) for c, o in zip(group, of, strict=True)),
+        "_first",
+        F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"),
     )
-    out = tagged.join(offsets, ["_pid", *group], "inner")
+    # null keys are a group too
+    same = F.col("_pid") == F.col("_in")
+    for c, o in zip(group, of, strict=True):
+        same &= F.col(c).eqNullSafe(F.col(o))
+    out = tagged.join(offsets, same, "inner")
     return out.withColumn(name, (F.col("_local") - F.col("_first") + F.col("_before")).cast("bigint")).drop(
-        "_pid", "_local", "_first", "_before"
+        "_pid", "_local", "_in", *of, "_first", "_before"
     )
 
 

@@ -48,6 +48,14 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert chat.rotate_perspectives(turns.limit(0)).count() == 0
 
 
+def test_turns_without_an_id_are_one_conversation(spark):
+    # Turns invented for the test.
+    said = [(None, 0, "ann", "hi"), (None, 1, "bob", "ho"), (None, 2, "ann", "hm"), (1, 0, "cyd", "no")]
+    turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
+    rows = chat.rotate_perspectives(turns).collect()
+    assert {(r.conv_id, r.speaker, r.n_turns) for r in rows} == {(None, "ann", 3), (None, "bob", 3), (1, "cyd", 1)}
+
+
 def test_grammar_round_trip_and_random_access():
     rng = np.random.default_rng(1)
     for ids in (rng.integers(0, 9, 20_000), np.zeros(5000, int), np.array([1]), np.array([], int)):

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quire.llm.rows import fold, per_batch
-from quire.session import run_dir, spread
+from quire.session import checked_broadcast, materialise, run_dir, spread
 
 _DISCOUNT = 0.75
 _SPREAD = 3.0  # standard errors by which an expression's share of texts must differ between classes
+_BATCH = 1 << 16  # expressions handed to Spark at a time
 _WORD = re.compile(r"\w+")
 
 
@@ -74,15 +76,14 @@ def _differs(texts: dict[int, int]) -> Column:
     return F.abs(F.log(share["toxic"] / share["plain"])) > _SPREAD * error
 
 
-def log_ratios(pairs: DataFrame, texts: dict[int, int], max_expressions: int) -> dict[str, float]:
-    """Log-likelihood ratio of words, and what a word pair adds to it, by expression.
+def log_ratios(pairs: DataFrame, texts: dict[int, int]) -> DataFrame:
+    """``(expression, ratio)``: log-likelihood ratio of words, and what a word pair adds to it.
 
-    ``texts`` has the number of toxic (1) and ordinary (0) texts that were counted. Of the words that
-    differ between the classes the ``max_expressions`` most widespread are kept, and as many pairs,
-    which bounds the model. For all others both models have the same backoff probability.
+    ``texts`` has the number of toxic (1) and ordinary (0) texts that were counted. Expressions that
+    don't differ between the classes are left out: both models have the same backoff probability.
     """
     texts = {1: texts.get(1, 0), 0: texts.get(0, 0)}
-    held = pairs.where("previous = '*'").select("word", "toxic", "plain")
+    held = pairs.where("previous = '*'")
     followed = pairs.where("previous != '*'")
     words = followed.groupBy("word").agg(
         *(F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_after") for c in ("toxic", "plain")),
@@ -93,25 +94,33 @@ def log_ratios(pairs: DataFrame, texts: dict[int, int], max_expressions: int) ->
         *(F.sum((F.col(f"{c}_after") > 0).cast("long")).alias(f"{c}_types") for c in ("toxic", "plain")),
     ).first()
     if not totals["toxic"] or not totals["plain"]:
-        return {}
-    widespread = [F.desc(F.col("toxic") + F.col("plain")), "word"]
-    top = held.where(_differs(texts)).orderBy(*widespread).limit(max_expressions).join(words, "word").toPandas()
-    for c in ("toxic", "plain"):
-        backoff = _DISCOUNT * totals[f"{c}_types"] / totals[c] * top["both_after"] / totals["both"]
-        top[f"{c}_p"] = np.maximum(top[f"{c}_after"] - _DISCOUNT, 0) / totals[c] + backoff
-    ratios = dict(zip(top["word"], np.log(top["toxic_p"] / top["plain_p"]), strict=True))
+        return pairs.sparkSession.createDataFrame([], "expression string, ratio double")
+    share = F.col("both_after") / totals["both"]
+
+    def log_ratio(count: str, total: dict[str, Column], backoff: dict[str, Column]) -> Column:
+        p = {c: F.greatest(F.col(count.format(c)) - _DISCOUNT, F.lit(0.0)) / total[c] + backoff[c] for c in total}
+        return F.log(p["toxic"] / p["plain"])
+
+    total = {c: F.lit(float(totals[c])) for c in ("toxic", "plain")}
+    backoff = {c: _DISCOUNT * totals[f"{c}_types"] / total[c] * share for c in total}
+    differing = held.where(_differs(texts)).select("word", F.lit(True).alias("differs"))
+    judged = words.join(differing, "word", "left").select(
+        "word", "both_after", F.when(F.col("differs"), log_ratio("{}_after", total, backoff)).alias("alone")
+    )
 
     # a pair is judged in the context of its first word, with one backoff weight for both classes
     contexts = followed.groupBy("previous").agg(
         F.sum("toxic").alias("toxic_n"), F.sum("plain").alias("plain_n"), F.count("*").alias("types")
     )
-    known = followed.where(_differs(texts)).orderBy(*widespread, "previous").limit(max_expressions)
-    found = known.join(contexts, "previous").join(words, "word").toPandas()
-    weight = _DISCOUNT * found["types"] / (found["toxic_n"] + found["plain_n"])
-    shared = weight * found["both_after"] / totals["both"]
-    p = {c: np.maximum(found[c] - _DISCOUNT, 0) / np.maximum(found[f"{c}_n"], 1) + shared for c in ("toxic", "plain")}
-    added = np.log(p["toxic"] / p["plain"]) - found["word"].map(ratios).fillna(0.0)
-    return ratios | dict(zip(found["previous"] + " " + found["word"], added, strict=True))
+    found = followed.where(_differs(texts)).join(contexts, "previous").join(judged, "word")
+    shared = _DISCOUNT * F.col("types") / (F.col("toxic_n") + F.col("plain_n")) * share
+    total = {c: F.greatest(F.col(f"{c}_n"), F.lit(1)) for c in ("toxic", "plain")}
+    added = log_ratio("{}", total, dict.fromkeys(total, shared)) - F.coalesce("alone", F.lit(0.0))
+    return (
+        judged.where("alone is not null")
+        .select(F.col("word").alias("expression"), F.col("alone").alias("ratio"))
+        .union(found.select(F.concat("previous", F.lit(" "), "word"), added))
+    )
 
 
 def mean_log_ratio(text: str | None, ratios: dict[str, float]) -> float:
@@ -141,18 +150,25 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[flo
 class ToxicityModel:
     """Expression log ratios with the curve that turns a text's mean ratio into a probability."""
 
-    def __init__(self, ratios: dict[str, float], slope: float, intercept: float):
+    def __init__(self, ratios: DataFrame, slope: float, intercept: float):
         self.ratios, self.slope, self.intercept = ratios, slope, intercept
 
     def add_score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """``docs`` with the score of every row; null and empty texts get that of a neutral text."""
         curve = F.lit(self.slope) * F.col("_ratio") + F.lit(self.intercept)
-        return _with_ratio(spread(docs), self.ratios).withColumn(name, 1 / (1 + F.exp(-curve))).drop("_ratio")
+        return with_ratio(spread(docs), self.ratios).withColumn(name, 1 / (1 + F.exp(-curve))).drop("_ratio")
 
 
-def _with_ratio(docs: DataFrame, ratios: dict[str, float]) -> DataFrame:
-    """``docs`` with the mean log ratio ``_ratio`` of every text."""
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+def with_ratio(docs: DataFrame, ratios: DataFrame, max_shared: int = 1 << 18) -> DataFrame:
+    """``docs`` with the mean log ratio ``_ratio`` of every text.
+
+    Up to ``max_shared`` expressions are sent to every task. More are joined to the expressions of the
+    documents, with the same result.
+    """
+    if ratios.count() > max_shared:
+        return _with_joined_ratio(docs, ratios)
+    found = ratios.toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(found["expression"], found["ratio"], strict=True)))
 
     def make():
         known = shared.value
@@ -166,36 +182,71 @@ def _with_ratio(docs: DataFrame, ratios: dict[str, float]) -> DataFrame:
     return per_batch(docs, make, StructType([*docs.schema.fields, StructField("_ratio", DoubleType())]))
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, max_expressions: int = 1 << 17
-) -> ToxicityModel:
+def _with_joined_ratio(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The same as ``with_ratio`` for any number of expressions."""
+
+    def expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> pa.RecordBatch:
+            types = [pa.int64(), pa.string(), pa.float64()]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["_text", "expression", "share"]
+            )
+
+        columns: tuple[list, ...] = ([], [], [])
+        for batch in batches:
+            for key, text in zip(batch.column(0), batch.column(1), strict=True):
+                pairs = _pairs(text.as_py())
+                times = Counter(pairs)
+                times.update(p[p.index(" ") + 1 :] for p in pairs)
+                columns[0].extend([key.as_py()] * len(times))
+                columns[1].extend(times)
+                columns[2].extend(n / len(pairs) for n in times.values())
+                if len(columns[0]) >= _BATCH:
+                    yield found()
+                    columns = ([], [], [])
+        yield found()
+
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("_text"), "text")
+    held = texts.mapInArrow(expressions, "_text long, expression string, share double")
+    sums = held.join(ratios, "expression").groupBy("_text").agg(F.sum(F.col("share") * F.col("ratio")).alias("_sum"))
+    # equal texts were added up together
+    copies = texts.groupBy("_text").agg(F.count("*").alias("_copies"))
+    means = sums.join(copies, "_text").select("_text", (F.col("_sum") / F.col("_copies")).alias("_mean"))
+    joined = docs.join(means, F.xxhash64("text") == F.col("_text"), "left")
+    return joined.withColumn("_ratio", F.coalesce("_mean", F.lit(0.0))).drop("_text", "_mean")
+
+
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000) -> ToxicityModel:
     """Learn from the documents that ``labels (doc_id, toxic)`` marks.
 
-    At most ``max_rows`` different texts of each class are used, chosen by a hash of their id. A
-    fifth of them is left out of the counts and sets the curve from ratio to probability; each class
-    has the weight of all its labelled texts there, so the curve doesn't depend on ``max_rows``. Rows
-    with a null id or label are ignored. Without both classes every text scores the toxic share.
+    A fifth of the different texts, but at most ``max_rows`` of each class, chosen by a hash of their
+    id, sets the curve from ratio to probability; each class has the weight of all its labelled texts
+    there, so the curve doesn't depend on ``max_rows``. All other texts are counted. Rows with a null
+    id or label are ignored. Without both classes every text scores the toxic share.
     """
+    spark = docs.sparkSession
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("h"))
     once = hashed.join(known.distinct(), "doc_id").groupBy("h", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    once = materialise(once.select("doc_id", "toxic"))
     labelled = {r["toxic"]: r["count"] for r in once.groupBy("toxic").count().collect()}
     by_hash = F.xxhash64("doc_id", F.lit(7))
-    chosen = [
-        once.where(F.col("toxic") == c).orderBy(by_hash, "doc_id").limit(max_rows).select("doc_id", "toxic")
-        for c in (0, 1)
-    ]
-    # at most 2 * max_rows ids, so the texts need no shuffle
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    for_curve = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(5)) == 0
-    counted = sample.where(~for_curve)
+    fifth = once.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(5)) == 0)
+    chosen = [fifth.where(F.col("toxic") == c).orderBy(by_hash, "doc_id").limit(max_rows) for c in (0, 1)]
+    for_curve = F.broadcast(chosen[0].union(chosen[1]))  # at most 2 * max_rows ids
+    rows = docs.select("doc_id", "text")
+    # the texts need no shuffle unless there are very many labels
+    counted = rows.join(checked_broadcast(once.join(for_curve, ["doc_id", "toxic"], "left_anti")), "doc_id")
     texts = {r["toxic"]: r["count"] for r in counted.groupBy("toxic").count().collect()}
-    path = run_dir(docs.sparkSession, "word-pairs")  # read several times, a few columns each
-    pairs = pair_counts(counted)
-    pairs.write.option("compression", "zstd").parquet(path)
-    ratios = log_ratios(docs.sparkSession.read.schema(pairs.schema).parquet(path), texts, max_expressions)
-    held = sample.where(for_curve)
-    judged = _with_ratio(held, ratios).select("toxic", "_ratio").toPandas()
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = run_dir(spark, name)
+        df.write.option("compression", "zstd").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    pairs = stored(pair_counts(counted), "word-pairs")  # read several times, a few columns each
+    ratios = stored(log_ratios(pairs, texts), "expressions")
+    judged = with_ratio(rows.join(for_curve, "doc_id"), ratios).select("toxic", "_ratio").toPandas()
     if judged["toxic"].nunique() < 2:
         share = judged["toxic"].mean() if len(judged) else 0.0
         return ToxicityModel(ratios, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))

@@ -27,6 +27,19 @@ def test_bounded_sample_keeps_the_toxic_share(spark, documents):
         assert scores.between(0.05, 0.2).all()
 
 
+def test_all_labelled_texts_are_counted(spark, documents):
+    # Texts invented for the test: one in ten is toxic and holds one of five words that give it away.
+    toxic = [i % 10 == 0 for i in range(2000)]
+    docs = documents(*(f"text {i} is {f'rude{i // 10 % 5}' if t else 'calm'}" for i, t in enumerate(toxic)), None, "")
+    labels = spark.range(2000).selectExpr("id as doc_id", "int(id % 10 = 0) as toxic")
+    model = toxicity.train(docs, labels, max_rows=40)
+    found = {r.doc_id: r.score >= 0.5 for r in model.add_score(docs).collect()}
+    assert [found[i] for i in range(2000)] == toxic
+    copied = docs.union(docs.limit(30))
+    shared, joined = (toxicity.with_ratio(copied, model.ratios, n).orderBy("doc_id").toPandas() for n in (1 << 18, 0))
+    assert (shared["doc_id"] == joined["doc_id"]).all() and (shared["_ratio"] - joined["_ratio"]).abs().max() < 1e-9
+
+
 def test_toxicity_of_odd_rows(spark, odd):
     labels = spark.createDataFrame([(3, 1), (6, 0), (9, 1), (None, 0), (2, None)], "doc_id long, toxic int")
     rows = toxicity.score_toxicity(odd, labels).collect()

@@ -6,6 +6,8 @@ returns the main result as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from quire.session import materialise
 from quire.sources.lists import read_word_list
 
 DOC = ["dump_file", "byte_offset"]
+Reader = Callable[[SparkSession, str], DataFrame]
 
 
 def _titles(spark: SparkSession, path: str) -> DataFrame:
@@ -30,9 +33,14 @@ def _stop(spark: SparkSession, path: str) -> DataFrame:
     return read_word_list(spark, path).select(F.col("value").alias("word"))
 
 
-def extract_people_pages(spark: SparkSession, dump_path: str, titles_path: str, out_path: str) -> DataFrame:
-    """Dump files and a title list file to the selected pages, written as offset-tab-XML."""
-    pages = dp.page_table(dp.records_from_files(spark, dump_path))
+def extract_people_pages(
+    spark: SparkSession, dump_path: str, titles_path: str, out_path: str, read: Reader = dp.records_from_files
+) -> DataFrame:
+    """Dump files and a title list file to the selected pages, written as offset-tab-XML.
+
+    ``read`` gives the records of a dump that is stored in another form.
+    """
+    pages = dp.page_table(read(spark, dump_path))
     selected = materialise(pi.select_pages(pages, _titles(spark, titles_path)).select(*DOC, "title", "raw_xml"))
     write_pages(selected, out_path)
     return selected
@@ -54,13 +62,21 @@ def inverted_index_job(spark: SparkSession, forward_path: str, out_path: str) ->
     return index
 
 
-def index_people(spark: SparkSession, dump_path: str, titles_path: str, stop_path: str, out_dir: str) -> DataFrame:
+def index_people(
+    spark: SparkSession,
+    dump_path: str,
+    titles_path: str,
+    stop_path: str,
+    out_dir: str,
+    read: Reader = dp.records_from_files,
+) -> DataFrame:
     """Dump, title list and stop list to forward and inverted index in one run.
 
     Returns the long form both indexes come from; writes ``forward`` and ``inverted``
-    under ``out_dir`` without intermediate files.
+    under ``out_dir`` without intermediate files. ``read`` gives the records of a dump that
+    is stored in another form.
     """
-    pages = dp.page_table(dp.records_from_files(spark, dump_path))
+    pages = dp.page_table(read(spark, dump_path))
     selected = pi.select_pages(pages, _titles(spark, titles_path))
     counts = pi.page_counts(selected, _stop(spark, stop_path))
     docs = selected.select(*DOC, "title")

@@ -31,7 +31,7 @@ from quire.session import materialise, spread
 
 _ANCHOR = 64
 _PIECE = 1 << 20  # starts handled at a time, which bounds memory for long texts
-_PLACE = np.uint64((1 << 21) - 1)
+_PLACE = np.uint64((1 << 22) - 1)  # joined pieces hold less than twice _PIECE and length bytes
 _FACTOR = 0x5851F42D4C957F2D
 _HOT_RUNS = 4096  # different runs of one anchor that are sorted in one task
 _SORT_BYTES = 1 << 20

@@ -22,6 +22,7 @@ from quire.session import spread
 DIMENSIONS = 1024
 _ALPHABET = 1024  # letters share a vector when their code points agree modulo this less one
 _SEED = 17
+_PARTS = 64
 
 
 @cache
@@ -61,16 +62,18 @@ def profile(text: str | None) -> np.ndarray | None:
     return total / max(np.linalg.norm(total), 1e-9)
 
 
-def train(docs: DataFrame, max_rows: int = 1_000) -> dict[str, np.ndarray]:
+def train(docs: DataFrame, max_rows: int = 5_000) -> dict[str, np.ndarray]:
     """Language vectors from the rows with a text and a ``lang``.
 
-    At most ``max_rows`` texts of each language are bundled, chosen by a hash of their id. With
-    up to 1,000 Spark cuts each task's rows to that number before it shuffles them by language. Each
-    task adds up its texts, so few vectors are shuffled.
+    At most ``max_rows`` texts of each language are bundled, chosen by a hash of their id. They
+    are chosen in parts of each language first, so no task sorts all ids of a common one. Each task
+    adds up its texts, so few vectors are shuffled.
     """
     known = docs.where("text is not null and lang is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(_SEED)), "doc_id")
-    ids = known.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= max_rows)
+    ids = known.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):
+        by_hash = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id", F.lit(_SEED)), "doc_id")
+        ids = ids.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= max_rows)
     sample = known.select("doc_id", "lang", "text").join(ids.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi")
 
     def make():

@@ -54,6 +54,12 @@ def test_held_out_languages(spark, data_root):
     assert judged.where("lang_pred = lang").count() / judged.count() > 0.98
 
 
+def test_languages_learn_from_thousands_of_texts(documents):
+    # Words invented for the test.
+    docs = documents(*("".join(chr(97 + i * k % 26) for k in (1, 3, 7, 11)) + chr(97 + i // 26 % 26) for i in range(1500)))
+    assert abs(language.train(docs)["en"] - language.train(docs, max_rows=10_000)["en"]).max() < 1e-9
+
+
 def test_language_of_odd_rows(odd):
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(odd).collect()}
     assert got[1] == got[2] == got[5] == ("und", 0.0) and got[6][0] == "en" and 0 < got[6][1] <= 1

@@ -10,9 +10,9 @@ is one row with a digest of its bytes. Anchors seen once drop out, and runs with
 copies as a whole. This settles nearly all text without moving it.
 
 **Comparing what is left.** Where different runs share an anchor, mostly at the ends of copied
-passages, one example of each is sorted by suffix. Suffixes with ``length`` bytes in common are
-neighbours there, and the nearest smaller positions before and after a suffix hold its earlier matches:
-its longest previous factor reaches ``length`` exactly when one of them is in its neighbourhood.
+passages, one example of each is sorted by the first ``length`` bytes of its suffixes. Suffixes that
+are equal that far are neighbours there, in the order of their positions, so all but the first of
+them repeat an earlier one.
 Anchors with very many different runs are compared by window digests in Spark instead, so that no
 task holds them.
 """

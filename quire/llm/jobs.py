@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import (
+    alignment,
     byte_bpe,
     chat,
+    embeddings,
     fingerprints,
     grammar,
     host_rules,
     language,
+    merkle,
     mixing,
     repeats,
     simhash_dedup,
     toxicity,
 )
+from quire.llm.rows import fold
 from quire.session import run_dir, table
 
 
@@ -88,3 +93,37 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text they decode to."""
     return byte_bpe.round_trip(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of embeddings of the same label with a cosine of at least 0.98."""
+    return embeddings.near_duplicates(table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def merkle_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's leaf, its proof up to the root, and whether lower-casing a third of the texts is noticed."""
+    docs = table(spark, tables_dir, "documents")
+    fields, chosen = ("doc_id", "source", "lang", "n_chars", "text"), fold(F.col("doc_id"), 3) == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(chosen & F.col("doc_id").isNotNull(), lower).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(*fields).alias("digest"), changed.alias("text"), "source", "n_chars")
+    leaves = leaves.select("doc_id", "lang", "digest", merkle.row_digest(*fields).alias("seen"))
+    proven = merkle.manifest(leaves, part="lang", order="doc_id")
+    folded = proven.withColumn("folded_root", merkle.fold(F.col("seen"), F.col("path")))
+    return folded.select(
+        "doc_id",
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level BPE and a sentencepiece vocabulary align on every document."""
+    files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = alignment.align(table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

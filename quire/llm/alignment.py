@@ -13,21 +13,25 @@ have ends, about a million here, however large the corpus is, and the counts fit
 
 from __future__ import annotations
 
+import os
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.llm.rows import per_batch
-from quire.session import spread
+from quire.session import run_dir, spread
 
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 _PIECE = 1 << 20  # characters split at a time, which bounds memory for long texts
-_SHORT, _KNOWN = 64, 1 << 18  # longest word that is remembered, and how many are
+_ROWS = 256  # rows returned at a time
+_KNOWN = 1 << 21  # characters of the words that are remembered
 
 
 Groups = list[tuple[list[int], list[int]]]  # the ids of A and of B in each group
@@ -48,6 +52,7 @@ class Aligner:
     """Both tokenizers with the bytes of their tokens."""
 
     def __init__(self, bpe_file: str, piece_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -66,23 +71,32 @@ class Aligner:
                 raise ValueError("pieces that go on after a space cannot be aligned word by word")
             self.b_bytes.append(bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode())
 
-    def align(self, word: str) -> Groups | None:
-        """Groups of ``word`` with a space before it; null where a vocabulary doesn't give its bytes back."""
-        data = f" {word}".encode()
-        found = self.a.encode(f" {word}", add_special_tokens=False)
-        pieces = self.b.encode(word, return_type="proto").pieces
-        b_ids = [p.id for p in pieces]
-        a_data, b_data = [self.a_bytes[i] for i in found.ids], [self.b_bytes[i] for i in b_ids]
+    def align(self, words: list[str]) -> list[Groups | None]:
+        """Groups of every word with a space before it; null where a vocabulary doesn't give its bytes back."""
+        encoded = self.a.encode_batch([f" {word}" for word in words], add_special_tokens=False)
+        pieces = self.b.encode(words, return_type="proto", num_threads=1)
+        return [self._groups(f" {w}", a.ids, a.offsets, b.pieces) for w, a, b in zip(words, encoded, pieces, strict=True)]
+
+    def _groups(self, word: str, a_ids: list[int], offsets: list[tuple[int, int]], pieces) -> Groups | None:
+        data, b_ids = word.encode(), [p.id for p in pieces]
+        a_data, b_data = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
         if b"".join(a_data) != data or b"".join(b_data) != data:
             return None
-        # A's spans count characters, B's the bytes of the word without the space before it
-        at_char = np.cumsum([0, *(len(c.encode()) for c in f" {word}")]).tolist()
-        a_ends = _ends([(at_char[i], at_char[j]) for i, j in found.offsets], a_data)
-        b_ends = _ends([(p.begin + 1 if p.begin else 0, p.end + 1) for p in pieces], b_data)
-        cuts, groups, i, j = set(a_ends) & set(b_ends), [], 0, 0
+        if len(a_ids) == 1 or len(b_ids) == 1:
+            return [(a_ids, b_ids)]
+        if len(data) == len(word):  # one byte a character: the spans end where the tokens do
+            a_ends, b_ends = [stop for _, stop in offsets], [p.end + 1 for p in pieces]
+        else:  # A's spans count characters, B's the bytes of the word without the space before it
+            at = [0, *accumulate(len(c.encode()) for c in word)]
+            a_ends = _ends([(at[i], at[j]) for i, j in offsets], a_data)
+            b_ends = _ends([(p.begin + 1 if p.begin else 0, p.end + 1) for p in pieces], b_data)
+        cuts = set(a_ends).intersection(b_ends)
+        if len(cuts) == 1:
+            return [(a_ids, b_ids)]
+        groups, i, j = [], 0, 0
         for cut in sorted(cuts):
             i_end, j_end = a_ends.index(cut, i) + 1, b_ends.index(cut, j) + 1
-            groups.append((found.ids[i:i_end], b_ids[j:j_end]))
+            groups.append((a_ids[i:i_end], b_ids[j:j_end]))
             i, j = i_end, j_end
         return groups
 
@@ -100,51 +114,74 @@ def _ends(spans: list[tuple[int, int]], data: list[bytes]) -> list[int]:
     return ends
 
 
-class _Known:
-    """Remembers what was made of short words."""
+class _Words:
+    """Remembers what words of the last texts look like in both vocabularies."""
 
-    def __init__(self, make):
-        self.make, self.found = make, {}
+    def __init__(self, aligner: Aligner):
+        self.align, self.found, self.size = aligner.align, {}, 0
 
-    def __call__(self, word: str):
-        try:
-            return self.found[word]
-        except KeyError:
-            made = self.make(word)
-            if len(word) <= _SHORT:
-                if len(self.found) >= _KNOWN:
-                    self.found.clear()
-                self.found[word] = made
-            return made
+    def look_up(self, words: list[str]) -> list[tuple[int, int, int, str, bytes] | None]:
+        """Ids in A and in B, groups, groups as text and pairs of linked ids of every word."""
+        if self.size > _KNOWN:
+            self.found, self.size = {}, 0
+        new = [word for word in set(words) if word not in self.found]
+        for word, groups in zip(new, self.align(new) if new else (), strict=True):
+            self.size += len(word)
+            if not groups:
+                self.found[word] = None
+                continue
+            n_a = n_b = 0
+            texts, links = [], array("q")
+            for a, b in groups:
+                n_a += len(a)
+                n_b += len(b)
+                texts.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
+                links.append(a[-1] << 32 | b[-1])
+            self.found[word] = n_a, n_b, len(groups), ";".join(texts), links.tobytes()
+        return [self.found[word] for word in words]
+
+
+def _align_texts(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
+    """``(doc_id, n_a, n_b, n_groups, groups, links)``; ``links`` holds the linked pairs as 64-bit numbers."""
+    names = ["n_a", "n_b", "n_groups", "groups", "links"]
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _Words(Aligner(bpe_file, piece_file))
+
+        def row(text: str | None) -> tuple[int, int, int, str, bytes]:
+            sizes, texts, links = [0] * 3, [], []
+            for part in words_of(text) if text else ():
+                found = words.look_up(part)
+                if None in found:
+                    return 0, 0, 0, "", b""
+                *columns, groups, pairs = zip(*found, strict=True)
+                sizes = [size + sum(column) for size, column in zip(sizes, columns, strict=True)]
+                texts.append(";".join(groups))
+                links.append(b"".join(pairs))
+            return *sizes, ";".join(texts), b"".join(links)
 
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS):
+                ids, texts = batch.slice(start, _ROWS).columns
+                columns = zip(*(row(t.as_py()) for t in texts), strict=True)
+                made = [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string(), pa.binary()], strict=True)]
+                yield pa.RecordBatch.from_arrays([ids, *made], ["doc_id", *names])
 
-def pair_counts(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
-    """``(a, b, times)``: how often ids of both vocabularies end together in the texts of ``docs``.
+    texts = spread(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return texts.mapInArrow(aligned, "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary")
 
-    Null and empty texts, and texts whose bytes a vocabulary doesn't give back, have no pairs.
-    """
 
-    def make():
-        align = _Known(Aligner(bpe_file, piece_file).align)
+def pair_counts(aligned: DataFrame) -> DataFrame:
+    """``(pair, times)``: how often two ids end together in all texts; a pair is ``a * 2 ** 32 + b``."""
 
+    def make():
         def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-            words, pairs = Counter(), Counter()
-            for text in batch.column(0):
-                own = Counter()
-                for part in words_of(text.as_py()):
-                    own.update(part)
-                if all(align(word) for word in own):
-                    words.update(own)
-            for word, times in words.items():
-                for a, b in align(word):
-                    pairs[a[-1], b[-1]] += times
-            columns = [[a for a, _ in pairs], [b for _, b in pairs], list(pairs.values())]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "times"])
+            pairs = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
+            return pa.RecordBatch.from_arrays([*map(pa.array, np.unique(pairs, return_counts=True))], ["pair", "times"])
 
         return convert
 
-    texts = spread(docs.select("text").where("text != ''"))
-    return per_batch(texts, make, "a long, b long, times long").groupBy("a", "b").agg(F.sum("times").alias("times"))
+    return per_batch(aligned.select("links"), make, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
 
 
 def align(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
@@ -152,48 +189,23 @@ def align(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
 
     ``groups`` lists the ids as ``a1,a2|b1;a3|b2,b3``. ``count_sum`` adds up how often each link's pair
     is linked in all texts, and ``n_best`` counts the links whose pair is the most frequent one of its
-    id in B. Texts without pairs have zeros and no groups. Repeated rows count and get results each.
+    id in B. Null and empty texts, and texts whose bytes a vocabulary doesn't give back, have zeros and
+    no groups. Repeated rows count and get results each.
     """
-    counts = pair_counts(docs, bpe_file, piece_file)
-    best = F.col("times") == F.max("times").over(Window.partitionBy("b"))
-    found = counts.select("a", "b", "times", best.alias("best")).toPandas()
-    pairs = dict(zip(zip(found["a"], found["b"], strict=True), zip(found["times"], found["best"].astype(int), strict=True), strict=True))
-    shared = docs.sparkSession.sparkContext.broadcast(pairs)
-    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-
-    def make():
-        aligner, known = Aligner(bpe_file, piece_file), shared.value
-
-        def measure(word: str) -> tuple | None:
-            groups = aligner.align(word)
-            if not groups:
-                return None
-            linked = [known.get((a[-1], b[-1]), (0, 0)) for a, b in groups]  # unknown in texts that are left out
-            n = len(groups)
-            sizes = (sum(len(g[i]) for g in groups) for i in range(2))
-            text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-            return (*sizes, n, n, sum(best for _, best in linked), sum(times for times, _ in linked), text)
-
-        look_up = _Known(measure)
-
-        def row(text: str | None) -> tuple:
-            totals, texts = [0] * 6, []
-            for part in words_of(text) if text else ():
-                found = [look_up(word) for word in part]
-                if None in found:
-                    return (0,) * 6 + ("",)
-                *sizes, groups = zip(*found, strict=True)
-                totals = [total + sum(size) for total, size in zip(totals, sizes, strict=True)]
-                texts.append(";".join(groups))
-            return (*totals, ";".join(texts))
-
-        def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-            columns = list(zip(*(row(t.as_py()) for t in batch.column(1)), strict=True))
-            types = [pa.int64()] * 6 + [pa.string()]
-            made = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            return pa.RecordBatch.from_arrays([batch.column(0), *made], ["doc_id", *names, "groups"])
-
-        return convert
-
-    schema = f"doc_id long, {', '.join(f'{n} long' for n in names)}, groups string"
-    return per_batch(spread(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")), make, schema)
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "alignment")
+    _align_texts(docs, bpe_file, piece_file).write.option("compression", "zstd").parquet(path)
+    aligned = spark.read.parquet(path)
+    best = F.col("times") == F.max("times").over(Window.partitionBy(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))))
+    counts = pair_counts(aligned).withColumn("best", best.cast("long")).toPandas().sort_values("pair")
+    shared = spark.sparkContext.broadcast([counts[c].to_numpy() for c in ("pair", "best", "times")])
+
+    @F.pandas_udf("n_best long, count_sum long")
+    def weigh(links: pd.Series) -> pd.DataFrame:
+        pairs, *values = shared.value
+        at = np.searchsorted(pairs, np.frombuffer(b"".join(links), np.int64))
+        ends = np.cumsum(links.map(len).to_numpy() // 8)
+        sums = (np.append(0, np.cumsum(v[at]))[np.append(0, ends)] for v in values)
+        return pd.DataFrame(dict(zip(("n_best", "count_sum"), map(np.diff, sums), strict=True)))
+
+    weighed = aligned.withColumn("w", weigh("links"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "w.*", "groups")

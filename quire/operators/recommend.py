@@ -7,13 +7,16 @@ broadcasts small sides and splits skewed partitions from measured sizes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.operators.numbering import dense_ids
+from quire.operators.numbering import dense_ids, number_rows
 from quire.operators.skew import skew_join
 from quire.session import materialise
 
@@ -83,6 +86,43 @@ class FactorModel:
         p = self.model.itemFactors.select(F.lit("product").alias("kind"), F.col("id").cast("int").alias("id"), "features")
         return u.unionByName(p)
 
+    def recommend(self, rated: DataFrame, k: int = 10, block: int = 2048) -> DataFrame:
+        """``user_id, rank, product_id, prediction``: each user's ``k`` best products beside those ``rated``.
+
+        ``rated`` has ``user_id, product_id``. Users and products are dealt into blocks of at most ``block``
+        ids. One task at a time multiplies a block of users with a block of products and returns the best
+        ``k`` of each user there, so predictions for all pairs are never stored or shuffled. Equal
+        predictions are ranked by product id. Users who have rated every product have no row.
+        """
+        factors = self.factors()
+        last = factors.groupBy("kind").agg((F.floor(F.max("id") / block) + 1).cast("int").alias("n")).collect()
+        blocks = {r["kind"]: r["n"] for r in last}
+        if len(blocks) < 2:
+            return self.ids.sparkSession.createDataFrame([], "user_id int, rank int, product_id int, prediction double")
+
+        def dealt(kind: str, other: str) -> DataFrame:
+            """Factors of one kind, once for every block of the other."""
+            theirs = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+            own = (F.col("id") / block).cast("int")
+            users, products = (own, theirs) if kind == "user" else (theirs, own)
+            user_id, product_id = (F.col("id") if k == kind else F.lit(None).cast("int") for k in ("user", "product"))
+            return factors.where(F.col("kind") == kind).select(
+                users.alias("users"), products.alias("products"), user_id.alias("user_id"), product_id.alias("product_id"), "features"
+            )
+
+        known = rated.select("user_id", "product_id").distinct().select(
+            (F.col("user_id") / block).cast("int").alias("users"),
+            (F.col("product_id") / block).cast("int").alias("products"),
+            "user_id",
+            "product_id",
+            F.lit(None).cast("array<float>").alias("features"),
+        )
+        rows = dealt("user", "product").union(dealt("product", "user")).union(known)
+        best = rows.groupBy("users", "products").applyInArrow(_best_of_block(k), "user_id int, product_id int, prediction double")
+        order = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), "product_id")
+        ranked = best.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+        return ranked.select("user_id", "rank", "product_id", "prediction")
+
     def predict_pairs(self, pairs: DataFrame) -> DataFrame:
         """``user_id, product_id, prediction`` (unclipped dot product) for each given pair."""
         out = self.model.transform(pairs.select("user_id", "product_id")).join(self.scales, "user_id", "left")
@@ -90,6 +130,37 @@ class FactorModel:
         return out.select("user_id", "product_id", pred.alias("prediction"))
 
 
+def _best_of_block(k: int):
+    """Function that picks each user's ``k`` best products among the users and products of one group."""
+
+    def best(rows: pa.Table) -> pa.Table:
+        user, product = (rows.column(c).to_numpy() for c in ("user_id", "product_id"))
+        is_user, is_product = np.isnan(product), np.isnan(user)
+
+        def side(mask: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            chosen = np.flatnonzero(mask)[np.argsort(ids[mask])]
+            features = rows.column("features").take(pa.array(chosen)).combine_chunks().flatten().to_numpy()
+            return ids[chosen].astype(np.int32), features.astype(np.float64).reshape(len(chosen), -1)
+
+        (users, user_factors), (products, product_factors) = side(is_user, user), side(is_product, product)
+        if not len(users) or not len(products):
+            return pa.table({"user_id": pa.array([], pa.int32()), "product_id": pa.array([], pa.int32()), "prediction": pa.array([], pa.float64())})
+        scores = user_factors @ product_factors.T
+        rated = ~is_user & ~is_product
+        scores[np.searchsorted(users, user[rated]), np.searchsorted(products, product[rated])] = -np.inf
+        if k < len(products):
+            least = np.partition(scores, len(products) - k, axis=1)[:, len(products) - k, None]
+            above, equal = scores > least, scores == least
+            # of equal predictions the first products stay
+            chosen = above | (equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True)))
+        else:
+            chosen = np.ones(scores.shape, bool)
+        i, j = np.nonzero(chosen & np.isfinite(scores))
+        return pa.table({"user_id": users[i], "product_id": products[j], "prediction": scores[i, j]})
+
+    return best
+
+
 def user_scales(encoded: DataFrame, usual: float = 5.0) -> DataFrame:
     """``user_id, scale`` of users with ratings above ``usual``: the power of two that brings them below."""
     top = encoded.groupBy("user_id").agg(F.max(F.abs("rating")).alias("top")).where(F.col("top") > usual)
@@ -158,3 +229,40 @@ def product_mean_predictions(ratings: DataFrame) -> DataFrame:
     means = ratings.groupBy("product").agg(F.avg("rating").alias("prediction"))
     pairs = ratings.select("user", "product").distinct()
     return pairs.join(means, "product", "inner")
+
+
+def hold_out_pairs(ratings: DataFrame, every: int = 10) -> DataFrame:
+    """``ratings`` with ``test``: whether the row's (user, product) pair is held out.
+
+    Distinct pairs are numbered from 0 in the order of user, then product, and every ``every``-th is held
+    out, with all its rows.
+    """
+    pairs = number_rows(ratings.select("user", "product").distinct(), ["user", "product"])
+    held_out = pairs.where(F.col("i") % every == 0).select("user", "product", F.lit(True).alias("test"))
+    return ratings.join(held_out, ["user", "product"], "left").withColumn("test", F.coalesce("test", F.lit(False)))
+
+
+def compare_regularisations(encoded: DataFrame, ids: DataFrame, regularisations: Sequence[float]) -> DataFrame:
+    """``regularisation, train, scored, cold, mse, baseline_mse, chosen``: one row per setting.
+
+    ``encoded`` has ``user_id, product_id, rating, test``. All settings are fitted on the same train rows.
+    Test rows whose user or product has no train row are cold and not scored. The baseline predicts a
+    product's mean train rating. The smallest error is chosen, then the smallest setting.
+    """
+    train, test = (encoded.where(F.col("test") == held_out) for held_out in (False, True))
+    users = train.select("user_id").distinct().withColumn("known_user", F.lit(True))
+    means = train.groupBy("product_id").agg(F.avg("rating").alias("mean"))
+    judged = materialise(test.join(users, "user_id", "left").join(means, "product_id", "left"))
+    warm = judged.where("known_user and mean is not null")
+    baseline, scored = warm.agg(F.avg(F.pow(F.col("rating") - F.col("mean"), 2)), F.count("*")).first()
+    counts = train.count(), scored, judged.count() - scored
+    rows = []
+    for reg in sorted(regularisations):
+        mse = None
+        if scored:
+            predictions = train_als(train, ids, reg=reg).predict_pairs(distinct_pairs(warm))
+            mse = pair_error(warm, predictions).first()["mse"]
+        rows.append((float(reg), *counts, mse, baseline))
+    best = min(range(len(rows)), key=lambda i: (rows[i][4] is None, rows[i][4] or 0.0, i))
+    schema = "regularisation double, train bigint, scored bigint, cold bigint, mse double, baseline_mse double, chosen boolean"
+    return encoded.sparkSession.createDataFrame([(*row, i == best) for i, row in enumerate(rows)], schema)

@@ -80,7 +80,8 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dp.page_table(_records(spark, tables_dir))
 
 
-def _selected(spark: SparkSession, tables_dir: str) -> DataFrame:
+def selected_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump pages whose title is on the title list."""
     return select_pages(_pages(spark, tables_dir), table(spark, tables_dir, "people_titles"))
 
 
@@ -140,14 +141,14 @@ def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def people_page_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pages whose title is on the title list, also written as ``byte_offset<TAB>raw_xml``."""
-    selected = materialise(_selected(spark, tables_dir).select(*DOC, "title", "raw_xml"))
+    selected = materialise(selected_pages(spark, tables_dir).select(*DOC, "title", "raw_xml"))
     write_pages(selected, out_dir or run_dir(spark, "people_page_extract"))
     return selected
 
 
 def selected_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forward index bags of the pages on the title list (nothing written)."""
-    return page_bags(_selected(spark, tables_dir), _stop(spark, tables_dir))
+    return page_bags(selected_pages(spark, tables_dir), _stop(spark, tables_dir))
 
 
 def page_term_bags(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -159,7 +160,7 @@ def page_term_bags(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def stop_before_stem_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forward index with stop words removed from tokens before stemming."""
-    return page_bags(_selected(spark, tables_dir), _stop(spark, tables_dir), stop_before_stem=True)
+    return page_bags(selected_pages(spark, tables_dir), _stop(spark, tables_dir), stop_before_stem=True)
 
 
 def term_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -215,7 +216,7 @@ def people_index_build(spark: SparkSession, tables_dir: str, out_dir: str | None
     and writes the forward index (with empty bags) and the inverted index.
     """
     base = out_dir or run_dir(spark, "people_index_build")
-    selected = _selected(spark, tables_dir)
+    selected = selected_pages(spark, tables_dir)
     counts = page_counts(selected, _stop(spark, tables_dir))
     long = materialise(counts.join(selected.select(*DOC, "title"), DOC, "inner").select(*DOC, "title", "term", "count"))
     bags = ix.forward_index(counts, selected.select(*DOC, "title"), DOC)

@@ -7,11 +7,13 @@ fresh folder in the shared checkpoint location (or ``out_dir``), replacing earli
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import recommend as rc
-from quire.session import materialise, run_dir, spread, table
+from quire.session import materialise, run_dir, shared_dir, spread, table
 from quire.sinks.text import write_lines
 from quire.sources import reviews as rv
 
@@ -203,6 +205,35 @@ def als_model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def user_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` products that the saved factor model rates highest for each user, beside those they rated."""
+    encoded, _, loaded = _saved_and_reloaded(spark, rating_records(spark, tables_dir), "user_recommendations")
+    best = loaded.recommend(encoded, k)
+    names = {
+        kind: loaded.ids.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), F.col("value").alias(kind))
+        for kind in ("user", "product")
+    }
+    named = best.join(names["user"], "user_id").join(names["product"], "product_id")
+    return named.select("user", "rank", "product", "prediction")
+
+
+def rating_model_selection(
+    spark: SparkSession, tables_dir: str, regularisations: Sequence[float] = (0.01, 0.1, 1.0), model_dir: str | None = None
+) -> DataFrame:
+    """Errors of each regularisation on held-out ratings; the best one is fitted on all ratings and saved.
+
+    The model replaces an earlier one in ``model_dir``.
+    """
+    ratings = materialise(rating_records(spark, tables_dir))
+    ids = rc.id_maps(ratings)
+    encoded = materialise(rc.encode(rc.hold_out_pairs(ratings), ids, keep=("test",)))
+    compared = rc.compare_regularisations(encoded, ids, regularisations)
+    chosen = compared.where("chosen").first()["regularisation"]
+    if ratings.take(1):
+        rc.train_als(encoded, ids, reg=chosen).save(model_dir or f"{shared_dir(spark)}/quire/rating_model")
+    return compared
+
+
 def review_product_filter(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reviews of products with at least two reviews, written as nested rating lines."""
     kept = rc.keep_frequent_keys(materialise(review_records(spark, tables_dir)), "product", 2)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.llm.rows import word_count
+from quire.llm.rows import set_aside, word_count
 from quire.session import materialise
 
 _SEED = 20_011
@@ -103,7 +103,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
         F.floor(F.avg("taken")).cast("long").alias("taken"), F.first("size").alias("size")
     )
     taken = taken.where("taken > 0")
-    d, t = docs.withColumn("tie", F.xxhash64("text")).alias("d"), taken.alias("t")
+    kept = set_aside(docs, "doc_id", "source", "text", "n_chars")
+    d, t = kept.withColumn("tie", F.xxhash64("text")).alias("d"), taken.alias("t")
     same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").eqNullSafe(F.col("t.source"))
     rest = F.expr("cast(taken % size as int)")
     words = F.filter(F.split("d.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
@@ -112,4 +113,4 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     texts = F.when(rest > 0, F.concat(copies, cut)).otherwise(copies)
     mixed = d.join(t, same & (F.col("d.tie") == F.col("t.tie"))).select("d.*", F.explode(texts).alias("_mixed"))
     own = {"text": F.col("_mixed"), "n_chars": F.length("_mixed").cast("long")}
-    return mixed.select(*(own[c].alias(c) if c in own else F.col(c) for c in docs.columns))
+    return mixed.select(*(own.get(c, F.col(c)) for c in kept.columns)).toDF(*docs.columns)

@@ -285,9 +285,14 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     cut as a whole, and ``n_chars`` follows the text where there is such a column.
     """
     found = remove_repeats(docs, length, whole_characters=True).where(F.size("removed") > 0)
-    cut = found.select("doc_id", "version", F.col("kept").cast("string").alias("kept")).distinct().alias("c")
+    cut = found.select("doc_id", "version", "removed").distinct().alias("c")
     same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.version"))
-    text = F.coalesce("c.kept", "d.text")
+    # only the spans are joined; what lies between them is put together from the documents' own text
+    data, ends = F.col("d.text").cast("binary"), F.transform("c.removed", lambda s: s["start"] + s["length"])
+    begins = F.concat(F.array(F.lit(0).cast("long")), ends)
+    stops = F.concat(F.transform("c.removed", lambda s: s["start"]), F.array(F.octet_length("d.text").cast("long")))
+    pieces = F.zip_with(begins, stops, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
+    text = F.when(F.col("c.removed").isNull(), F.col("d.text")).otherwise(F.array_join(pieces, ""))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     joined = docs.alias("d").join(cut, same, "left")
     return joined.select(*(new[c].alias(c) if c in new else F.col(f"d.`{c}`") for c in docs.columns))

@@ -23,6 +23,11 @@ def fold(key: Column, folds: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(key.cast("string").cast("binary")), F.lit(folds)), F.lit(0))
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but ``used`` under names that no operator uses; ``toDF`` names them again."""
+    return docs.toDF(*(c if c in used else f"_set_aside_{i}" for i, c in enumerate(docs.columns)))
+
+
 def per_batch(
     df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:

@@ -6,8 +6,9 @@ with word frequencies, and both back off to the *same* word distribution. Expres
 or about as widespread in toxic as in ordinary texts, have only that shared probability, so they
 don't move the score; without this, small differences in common words add up over a long text.
 
-Word frequencies are Kneser-Ney continuation counts (the number of different words that a word
-follows), so a text that was copied many times doesn't make its words look typical of a class.
+The shared distribution has Kneser-Ney continuation counts: the number of different words that a word
+follows. They are counted over both classes together. In the larger class common words meet new
+neighbours less often, so counts for each class would make common words look typical of the smaller one.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quire.llm.rows import fold, per_batch
+from quire.llm.rows import fold, per_batch, set_aside
 from quire.session import checked_broadcast, materialise, run_dir, spread
 
 _DISCOUNT = 0.75
-_SPREAD = 3.0  # standard errors by which an expression's share of texts must differ between classes
+_SPREADS = (3.0, 4.0, 5.0)  # standard errors by which an expression's share of texts may have to differ between classes
 _BATCH = 1 << 16  # expressions handed to Spark at a time
 _WORD = re.compile(r"\w+")
 
@@ -69,58 +70,65 @@ def pair_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _differs(texts: dict[int, int]) -> Column:
-    """Whether an expression's share of texts clearly differs between the classes."""
+def _spread(texts: dict[int, int]) -> Column:
+    """Standard errors by which an expression's share of texts differs between the classes."""
     share = {c: (F.col(c) + 0.5) / F.lit(n + 1.0) for c, n in zip(("toxic", "plain"), texts.values(), strict=True)}
-    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("plain") + 0.5))
-    return F.abs(F.log(share["toxic"] / share["plain"])) > _SPREAD * error
+    return F.abs(F.log(share["toxic"] / share["plain"])) / F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("plain") + 0.5))
 
 
 def log_ratios(pairs: DataFrame, texts: dict[int, int]) -> DataFrame:
-    """``(expression, ratio)``: log-likelihood ratio of words, and what a word pair adds to it.
+    """``(expression, spread, ratio, word_spread, word_ratio)``: log-likelihood ratios of words and word pairs.
 
-    ``texts`` has the number of toxic (1) and ordinary (0) texts that were counted. Expressions that
-    don't differ between the classes are left out: both models have the same backoff probability.
+    ``texts`` has the number of toxic (1) and ordinary (0) texts that were counted. ``spread`` says how
+    many standard errors the shares of texts with the expression differ by; expressions below the least
+    of ``_SPREADS`` are left out. Pairs come with the values of their second word.
     """
     texts = {1: texts.get(1, 0), 0: texts.get(0, 0)}
     held = pairs.where("previous = '*'")
     followed = pairs.where("previous != '*'")
-    words = followed.groupBy("word").agg(
-        *(F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_after") for c in ("toxic", "plain")),
-        F.count("*").alias("both_after"),
-    )
+    after = followed.groupBy("word").agg(F.count("*").alias("after"))
+    words = held.select("word", "toxic", "plain").join(after, "word")
     totals = words.agg(
-        *(F.sum(f"{c}_after").alias(c) for c in ("toxic", "plain", "both")),
-        *(F.sum((F.col(f"{c}_after") > 0).cast("long")).alias(f"{c}_types") for c in ("toxic", "plain")),
+        F.sum("after").alias("after"),
+        *(F.sum(c).alias(c) for c in ("toxic", "plain")),
+        *(F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_types") for c in ("toxic", "plain")),
     ).first()
     if not totals["toxic"] or not totals["plain"]:
-        return pairs.sparkSession.createDataFrame([], "expression string, ratio double")
-    share = F.col("both_after") / totals["both"]
+        schema = "expression string, spread double, ratio double, word_spread double, word_ratio double"
+        return pairs.sparkSession.createDataFrame([], schema)
+    share = F.col("after") / totals["after"]
 
-    def log_ratio(count: str, total: dict[str, Column], backoff: dict[str, Column]) -> Column:
-        p = {c: F.greatest(F.col(count.format(c)) - _DISCOUNT, F.lit(0.0)) / total[c] + backoff[c] for c in total}
+    def log_ratio(total: dict[str, Column], backoff: dict[str, Column]) -> Column:
+        p = {c: F.greatest(F.col(c) - _DISCOUNT, F.lit(0.0)) / total[c] + backoff[c] for c in total}
         return F.log(p["toxic"] / p["plain"])
 
     total = {c: F.lit(float(totals[c])) for c in ("toxic", "plain")}
     backoff = {c: _DISCOUNT * totals[f"{c}_types"] / total[c] * share for c in total}
-    differing = held.where(_differs(texts)).select("word", F.lit(True).alias("differs"))
-    judged = words.join(differing, "word", "left").select(
-        "word", "both_after", F.when(F.col("differs"), log_ratio("{}_after", total, backoff)).alias("alone")
-    )
+    judged = words.select("word", "after", _spread(texts).alias("word_spread"), log_ratio(total, backoff).alias("word_ratio"))
 
     # a pair is judged in the context of its first word, with one backoff weight for both classes
     contexts = followed.groupBy("previous").agg(
         F.sum("toxic").alias("toxic_n"), F.sum("plain").alias("plain_n"), F.count("*").alias("types")
     )
-    found = followed.where(_differs(texts)).join(contexts, "previous").join(judged, "word")
+    clear = followed.withColumn("spread", _spread(texts)).where(F.col("spread") > _SPREADS[0])
+    found = clear.join(contexts, "previous").join(judged, "word")
     shared = _DISCOUNT * F.col("types") / (F.col("toxic_n") + F.col("plain_n")) * share
     total = {c: F.greatest(F.col(f"{c}_n"), F.lit(1)) for c in ("toxic", "plain")}
-    added = log_ratio("{}", total, dict.fromkeys(total, shared)) - F.coalesce("alone", F.lit(0.0))
-    return (
-        judged.where("alone is not null")
-        .select(F.col("word").alias("expression"), F.col("alone").alias("ratio"))
-        .union(found.select(F.concat("previous", F.lit(" "), "word"), added))
-    )
+    ratio = log_ratio(total, dict.fromkeys(total, shared))
+    alone = judged.where(F.col("word_spread") > _SPREADS[0]).select("word", "word_spread", "word_ratio", F.lit(0.0), F.lit(0.0))
+    return found.select(
+        F.concat("previous", F.lit(" "), "word").alias("expression"), "spread", ratio.alias("ratio"), "word_spread", "word_ratio"
+    ).union(alone)
+
+
+def clear_ratios(ratios: DataFrame, spread: float) -> DataFrame:
+    """``(expression, ratio)`` of the expressions that differ by more than ``spread`` standard errors.
+
+    A pair has what it adds to the ratio of its second word. All other expressions have only the shared
+    backoff probability in both models.
+    """
+    word = F.when(F.col("word_spread") > spread, F.col("word_ratio")).otherwise(0.0)
+    return ratios.where(F.col("spread") > spread).select("expression", (F.col("ratio") - word).alias("ratio"))
 
 
 def mean_log_ratio(text: str | None, ratios: dict[str, float]) -> float:
@@ -221,7 +229,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000) -> Toxicit
 
     A fifth of the different texts, but at most ``max_rows`` of each class, chosen by a hash of their
     id, sets the curve from ratio to probability; each class has the weight of all its labelled texts
-    there, so the curve doesn't depend on ``max_rows``. All other texts are counted. Rows with a null
+    there, so the curve doesn't depend on ``max_rows``. The same texts choose how clearly an expression must
+    differ between the classes: the more texts are counted, the more differ by chance. All others are counted. Rows with a null
     id or label are ignored. Without both classes every text scores the toxic share.
     """
     spark = docs.sparkSession
@@ -246,12 +255,21 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000) -> Toxicit
 
     pairs = stored(pair_counts(counted), "word-pairs")  # read several times, a few columns each
     ratios = stored(log_ratios(pairs, texts), "expressions")
-    judged = with_ratio(rows.join(for_curve, "doc_id"), ratios).select("toxic", "_ratio").toPandas()
-    if judged["toxic"].nunique() < 2:
-        share = judged["toxic"].mean() if len(judged) else 0.0
-        return ToxicityModel(ratios, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    weight = judged["toxic"].map(labelled) / judged.groupby("toxic")["toxic"].transform("size")
-    return ToxicityModel(ratios, *_fit_logistic(*(c.to_numpy() for c in (judged["_ratio"], judged["toxic"], weight))))
+    labelled_texts = materialise(rows.join(for_curve, "doc_id").select("text", "toxic"))
+    best = None
+    for spread in _SPREADS:
+        clear = clear_ratios(ratios, spread)
+        judged = with_ratio(labelled_texts, clear).select("toxic", "_ratio").toPandas()
+        if judged["toxic"].nunique() < 2:
+            share = judged["toxic"].mean() if len(judged) else 0.0
+            return ToxicityModel(clear, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
+        weight = judged["toxic"].map(labelled) / judged.groupby("toxic")["toxic"].transform("size")
+        x, y, weight = (c.to_numpy() for c in (judged["_ratio"], judged["toxic"], weight))
+        slope, intercept = _fit_logistic(x, y, weight)
+        loss = (weight * np.logaddexp(0, np.where(y == 1, -1, 1) * (slope * x + intercept))).sum()
+        if best is None or loss < best[0]:
+            best = loss, ToxicityModel(clear, slope, intercept)
+    return best[1]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
@@ -272,4 +290,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFr
 def without_toxic(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
     """The documents whose score is below one half, with their columns."""
     model = train(docs, labels.where(fold(F.col("doc_id"), folds) != 0))
-    return model.add_score(docs, "_score").where("_score < 0.5").drop("_score")
+    return model.add_score(set_aside(docs, "text")).where("score < 0.5").drop("score").toDF(*docs.columns)

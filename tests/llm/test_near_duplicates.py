@@ -108,3 +108,15 @@ def test_texts_without_repeats(odd):
     assert got[6].n_chars == len(got[6].text) < 15000
     assert repeats.without_repeats(odd.limit(0)).columns == odd.columns
     assert repeats.remove_repeats(odd.select("doc_id", F.lit("").alias("text"))).where("size(removed) > 0").count() == 0
+
+
+def test_a_passage_of_55_words_stays_only_where_it_is_first(documents):
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghé", k=rng.randint(2, 8))) for _ in range(n))
+    passage = words(55)
+    texts = [f"{words(30)} {passage} {words(30)}" for _ in range(3)] + [words(80)]
+    got = [r.text for r in repeats.without_repeats(documents(*texts), length=250).orderBy("doc_id").collect()]
+    assert got[0] == texts[0] and got[3] == texts[3]
+    for text, cut in zip(texts[1:3], got[1:3], strict=True):
+        before, after = text.split(passage)
+        assert cut.startswith(before.rstrip()) and cut.endswith(after.lstrip()) and len(cut) < len(before) + len(after) + 4

@@ -25,8 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Passages of 400 bytes and more stay only where they occur first."""
-    return repeats.without_repeats(docs, length=400)
+    """Passages of 250 bytes, about 50 short words, and more stay only where they occur first."""
+    return repeats.without_repeats(docs, length=250)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -155,10 +155,12 @@ def parse_index_line(line: Column, key_mode: str = "tab") -> tuple[Column, Colum
 
     Entries are every match of ``<string,count>`` in order; the string may hold commas
     and spaces, the count is digits only. ``bracket`` keys are the text before the first
-    ``<`` stripped of U+0000-U+0020; ``tab`` keys are the text before the first tab.
+    ``<`` stripped of U+0000-U+0020; ``tab`` keys are the text before the first tab, and
+    entries are only sought after it.
     """
-    values = F.regexp_extract_all(line, F.lit(ENTRY_PATTERN), 1)
-    counts = F.regexp_extract_all(line, F.lit(ENTRY_PATTERN), 2)
+    listed = F.regexp_replace(line, r"^[^\t]*\t", "") if key_mode == "tab" else line
+    values = F.regexp_extract_all(listed, F.lit(ENTRY_PATTERN), 1)
+    counts = F.regexp_extract_all(listed, F.lit(ENTRY_PATTERN), 2)
     entries = F.zip_with(
         values, counts, lambda v, c: F.struct(v.alias("value"), c.try_cast("bigint").alias("count"))
     )

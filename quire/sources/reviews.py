@@ -93,7 +93,7 @@ def parse_review_blocks(blocks: DataFrame, block_col: str = "block", fields=REVI
 
 def keyed_value(block: Column, key: str) -> Column:
     """Value of the first line whose key (text before its first tab) is ``key``; '' if none."""
-    raw = F.regexp_extract(block, f"(?m)^{key}\t([^\t\n]*)", 1)
+    raw = F.regexp_extract(block, f"(?dm)^{key}\t([^\t\n]*)", 1)
     return F.regexp_replace(raw, r"\r\z", "")
 
 

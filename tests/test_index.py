@@ -19,9 +19,9 @@ def test_parse_bracket_line(spark):
 
 
 def test_parse_tab_line_keeps_key_untrimmed(spark):
-    lines = spark.createDataFrame([(" k \t<a,1>",), ("e\t",)], "value string")
+    lines = spark.createDataFrame([(" k \t<a,1>",), ("e\t",), ("A < B\t<w,3>",)], "value string")
     rows = {r.key: [(e.value, e["count"]) for e in r.entries] for r in ix.read_index_lines(lines, "tab").collect()}
-    assert rows == {" k ": [("a", 1)], "e": []}
+    assert rows == {" k ": [("a", 1)], "e": [], "A < B": [("w", 3)]}
 
 
 def test_format_omits_bracketed_strings_without_trailing_comma(spark):

@@ -121,3 +121,8 @@ def test_distinct_reviewers_are_close_for_small_products(spark):
         (F.col("id") % 3000).cast("string").alias("product"), F.sha1(F.col("id").cast("string").cast("binary")).alias("user")
     )
     assert distinct_reviewers(reviews).where("abs(reviewers - 15) > 0.75").count() == 0
+
+
+def test_keyed_values_start_after_line_feeds_only(spark):
+    df = spark.createDataFrame([("review/text\ta\rreview/time\t1\u2028review/time\t2\nreview/time\t3\r",)], "block string")
+    assert df.select(rv.keyed_value(F.col("block"), "review/time").alias("t")).first().t == "3"

@@ -15,9 +15,8 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,9 +31,9 @@ _BREAK = re.compile(r"(?<=\S) (?=\S)")
 _PIECE = 1 << 20  # characters split at a time, which bounds memory for long texts
 _ROWS = 256  # rows returned at a time
 _KNOWN = 1 << 21  # characters of the words that are remembered
+_AT_ONCE = 4096  # new words encoded at a time
 
-
-Groups = list[tuple[list[int], list[int]]]  # the ids of A and of B in each group
+Aligned = tuple[int, int, int, str, bytes]  # ids in A and in B, groups, groups as text, pairs of linked ids
 
 
 def words_of(text: str) -> Iterator[list[str]]:
@@ -63,55 +62,91 @@ class Aligner:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         letters = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        self.a_bytes = {i: bytes(letters[c] for c in t) if set(t) <= letters.keys() else t.encode() for t, i in self.a.get_vocab().items()}
+        self.a_bytes = [b""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab().items():
+            self.a_bytes[i] = bytes(letters[c] for c in token) if set(token) <= letters.keys() else token.encode()
         self.b_bytes = []
         for i in range(self.b.get_piece_size()):
             piece = self.b.id_to_piece(i)
             if "▁" in piece.lstrip("▁"):
                 raise ValueError("pieces that go on after a space cannot be aligned word by word")
             self.b_bytes.append(bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode())
-
-    def align(self, words: list[str]) -> list[Groups | None]:
-        """Groups of every word with a space before it; null where a vocabulary doesn't give its bytes back."""
-        encoded = self.a.encode_batch([f" {word}" for word in words], add_special_tokens=False)
-        pieces = self.b.encode(words, return_type="proto", num_threads=1)
-        return [self._groups(f" {w}", a.ids, a.offsets, b.pieces) for w, a, b in zip(words, encoded, pieces, strict=True)]
-
-    def _groups(self, word: str, a_ids: list[int], offsets: list[tuple[int, int]], pieces) -> Groups | None:
-        data, b_ids = word.encode(), [p.id for p in pieces]
-        a_data, b_data = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_data) != data or b"".join(b_data) != data:
+        self.a_sizes, self.b_sizes = (np.array([*map(len, tokens)]) for tokens in (self.a_bytes, self.b_bytes))
+        self.names = np.array([*map(str, range(max(len(self.a_bytes), len(self.b_bytes))))], object)
+
+    def align(self, words: list[str]) -> list[Aligned | None]:
+        """What every word with a space before it looks like; null where a vocabulary doesn't give its bytes back.
+
+        Words are encoded together as one text. Where that text doesn't come back, each half is tried by
+        itself, down to the words at fault. White space at the ends of a word could join that of the next
+        one, so such words are encoded alone.
+        """
+        found: dict[str, Aligned | None] = {}
+        inner = [word for word in words if word and word.strip() == word]
+        tasks = [inner[i : i + _AT_ONCE] for i in range(0, len(inner), _AT_ONCE)]
+        tasks += [[word] for word in words if not word or word.strip() != word]
+        while tasks:
+            part = tasks.pop()
+            aligned = self._together(part)
+            if aligned:
+                found.update(zip(part, aligned, strict=True))
+            elif len(part) == 1:
+                found[part[0]] = None
+            else:
+                tasks += [part[: len(part) // 2], part[len(part) // 2 :]]
+        return [found[word] for word in words]
+
+    def _together(self, words: list[str]) -> list[Aligned] | None:
+        text = " " + " ".join(words)
+        data = text.encode()
+        a, pieces = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
+        a_ids, b_ids = a.ids, [p.id for p in pieces]
+        if not b"".join([self.a_bytes[i] for i in a_ids]) == b"".join([self.b_bytes[i] for i in b_ids]) == data:
             return None
-        if len(a_ids) == 1 or len(b_ids) == 1:
-            return [(a_ids, b_ids)]
-        if len(data) == len(word):  # one byte a character: the spans end where the tokens do
-            a_ends, b_ends = [stop for _, stop in offsets], [p.end + 1 for p in pieces]
-        else:  # A's spans count characters, B's the bytes of the word without the space before it
-            at = [0, *accumulate(len(c.encode()) for c in word)]
-            a_ends = _ends([(at[i], at[j]) for i, j in offsets], a_data)
-            b_ends = _ends([(p.begin + 1 if p.begin else 0, p.end + 1) for p in pieces], b_data)
-        cuts = set(a_ends).intersection(b_ends)
-        if len(cuts) == 1:
-            return [(a_ids, b_ids)]
-        groups, i, j = [], 0, 0
-        for cut in sorted(cuts):
-            i_end, j_end = a_ends.index(cut, i) + 1, b_ends.index(cut, j) + 1
-            groups.append((a_ids[i:i_end], b_ids[j:j_end]))
-            i, j = i_end, j_end
-        return groups
-
-
-def _ends(spans: list[tuple[int, int]], data: list[bytes]) -> list[int]:
+        a_ids, b_ids = np.array(a_ids), np.array(b_ids)
+        # A's spans count characters; B's count the bytes after the first space, which B adds itself
+        a_spans = _char_offsets(text, len(data))[np.array(a.offsets)]
+        b_spans = np.array([(p.begin, p.end) for p in pieces]) + 1
+        b_spans[0, 0] = 0
+        a_ends, b_ends = _ends(a_spans, self.a_sizes[a_ids]), _ends(b_spans, self.b_sizes[b_ids])
+        stops = np.cumsum([len(word.encode()) + 1 for word in words])
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        if not np.isin(stops, cuts, assume_unique=True).all():
+            return None  # a token covers the end of one word and the start of the next
+        a_last, b_last = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
+        links = (a_ids[a_last] << 32 | b_ids[b_last]).astype(np.int64).tobytes()
+
+        # groups as text: A's ids of a group, then B's, each with the sign that follows it
+        group = np.concatenate([np.searchsorted(cuts, a_ends) * 2, np.searchsorted(cuts, b_ends) * 2 + 1])
+        signs = np.full(len(group), ",", object)
+        signs[a_last], signs[len(a_ids) + b_last] = "|", ";"
+        signs[len(a_ids) + np.searchsorted(b_ends, stops)] = "\n"
+        order = np.argsort(group, kind="stable")
+        shown = np.column_stack([self.names[np.concatenate([a_ids, b_ids])[order]], signs[order]])
+        texts = "".join(shown.ravel().tolist()).split("\n")[:-1]
+
+        at = [0, *(np.searchsorted(cuts, stops) + 1).tolist()]
+        sizes = (np.diff(np.searchsorted(ends, stops) + 1, prepend=0).tolist() for ends in (a_ends, b_ends))
+        n_groups = [stop - start for start, stop in pairwise(at)]
+        pairs = [links[start * 8 : stop * 8] for start, stop in pairwise(at)]
+        return [*zip(*sizes, n_groups, texts, pairs, strict=True)]
+
+
+def _char_offsets(text: str, n_bytes: int) -> np.ndarray:
+    """Where every character starts in UTF-8, and where the last one ends."""
+    if n_bytes == len(text):
+        return np.arange(n_bytes + 1)
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.append(0, np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)))
+
+
+def _ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Byte offsets where tokens end.
 
     A span as long as its token's bytes is exact. Tokens that share a character have that character's
     span, or an empty one; their ends follow from the bytes they decode to.
     """
-    ends, at = [], 0
-    for (start, stop), token in zip(spans, data, strict=True):
-        at = stop if start == at and stop - start == len(token) else at + len(token)
-        ends.append(at)
-    return ends
+    return np.where(spans[:, 1] - spans[:, 0] == sizes, spans[:, 1], np.cumsum(sizes))
 
 
 class _Words:
@@ -120,24 +155,13 @@ class _Words:
     def __init__(self, aligner: Aligner):
         self.align, self.found, self.size = aligner.align, {}, 0
 
-    def look_up(self, words: list[str]) -> list[tuple[int, int, int, str, bytes] | None]:
-        """Ids in A and in B, groups, groups as text and pairs of linked ids of every word."""
+    def look_up(self, words: list[str]) -> list[Aligned | None]:
         if self.size > _KNOWN:
             self.found, self.size = {}, 0
         new = [word for word in set(words) if word not in self.found]
-        for word, groups in zip(new, self.align(new) if new else (), strict=True):
-            self.size += len(word)
-            if not groups:
-                self.found[word] = None
-                continue
-            n_a = n_b = 0
-            texts, links = [], array("q")
-            for a, b in groups:
-                n_a += len(a)
-                n_b += len(b)
-                texts.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-                links.append(a[-1] << 32 | b[-1])
-            self.found[word] = n_a, n_b, len(groups), ";".join(texts), links.tobytes()
+        if new:
+            self.found.update(zip(new, self.align(new), strict=True))
+            self.size += sum(map(len, new))
         return [self.found[word] for word in words]
 
 

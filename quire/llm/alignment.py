@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -105,8 +105,8 @@ class Aligner:
             return None
         a_ids, b_ids = np.array(a_ids), np.array(b_ids)
         # A's spans count characters; B's count the bytes after the first space, which B adds itself
-        a_spans = _char_offsets(text, len(data))[np.array(a.offsets)]
-        b_spans = np.array([(p.begin, p.end) for p in pieces]) + 1
+        a_spans = _char_offsets(text, len(data))[_pairs(a.offsets)]
+        b_spans = _pairs([(p.begin, p.end) for p in pieces]) + 1
         b_spans[0, 0] = 0
         a_ends, b_ends = _ends(a_spans, self.a_sizes[a_ids]), _ends(b_spans, self.b_sizes[b_ids])
         stops = np.cumsum([len(word.encode()) + 1 for word in words])
@@ -132,6 +132,10 @@ class Aligner:
         return [*zip(*sizes, n_groups, texts, pairs, strict=True)]
 
 
+def _pairs(spans: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2)
+
+
 def _char_offsets(text: str, n_bytes: int) -> np.ndarray:
     """Where every character starts in UTF-8, and where the last one ends."""
     if n_bytes == len(text):

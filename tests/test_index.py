@@ -105,3 +105,11 @@ def test_document_frequency_counts_pages(spark):
     assert got == {"x": (3, 6), "y": (1, 1)}
     repeated = counts.unionByName(counts)
     assert {r.term: r.df for r in ix.document_frequency(repeated, DOC, unique=False).collect()} == {"x": 3, "y": 1}
+
+
+def test_pages_are_dealt_by_the_size_of_their_text(spark):
+    from quire.plans.indexing import dealt
+
+    # 20 pages of 4 MB that compress to almost nothing, made up for the test
+    pages = spark.range(20).selectExpr("'f' dump_file", "id byte_offset", "'t' title", "repeat('word ', 800000) raw_xml", "'' wikitext")
+    assert dealt(pages).rdd.getNumPartitions() == 10

@@ -86,24 +86,27 @@ class FactorModel:
         p = self.model.itemFactors.select(F.lit("product").alias("kind"), F.col("id").cast("int").alias("id"), "features")
         return u.unionByName(p)
 
-    def recommend(self, rated: DataFrame, k: int = 10, block: int = 2048) -> DataFrame:
+    def recommend(self, rated: DataFrame, k: int = 10, block: int = 1 << 16) -> DataFrame:
         """``user_id, rank, product_id, prediction``: each user's ``k`` best products beside those ``rated``.
 
-        ``rated`` has ``user_id, product_id``. Users and products are dealt into blocks of at most ``block``
-        ids. One task at a time multiplies a block of users with a block of products and returns the best
-        ``k`` of each user there, so predictions for all pairs are never stored or shuffled. Equal
-        predictions are ranked by product id. Users who have rated every product have no row.
+        ``rated`` has ``user_id, product_id``. Users are dealt into blocks of at most ``block`` ids, products
+        into blocks of four times as many. One task at a time searches a block of products for a block of
+        users and returns the best ``k`` of each user there, so predictions for all pairs are never stored or
+        shuffled. Equal predictions are ranked by product id. Users who have rated every product have no row.
         """
-        factors = self.factors()
-        last = factors.groupBy("kind").agg((F.floor(F.max("id") / block) + 1).cast("int").alias("n")).collect()
-        blocks = {r["kind"]: r["n"] for r in last}
-        if len(blocks) < 2:
-            return self.ids.sparkSession.createDataFrame([], "user_id int, rank int, product_id int, prediction double")
+        factors = materialise(self.factors())
+        sizes = {r["kind"]: r["n"] for r in factors.groupBy("kind").agg((F.max("id") + 1).alias("n")).collect()}
+        spark = self.ids.sparkSession
+        if len(sizes) < 2:
+            return spark.createDataFrame([], "user_id int, rank int, product_id int, prediction double")
+        # few users still keep all cores busy
+        per_block = {"user": min(block, -(-sizes["user"] // (4 * spark.sparkContext.defaultParallelism))), "product": 4 * block}
+        blocks = {kind: -(-sizes[kind] // per_block[kind]) for kind in sizes}
 
         def dealt(kind: str, other: str) -> DataFrame:
             """Factors of one kind, once for every block of the other."""
             theirs = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
-            own = (F.col("id") / block).cast("int")
+            own = (F.col("id") / per_block[kind]).cast("int")
             users, products = (own, theirs) if kind == "user" else (theirs, own)
             user_id, product_id = (F.col("id") if k == kind else F.lit(None).cast("int") for k in ("user", "product"))
             return factors.where(F.col("kind") == kind).select(
@@ -111,13 +114,14 @@ class FactorModel:
             )
 
         known = rated.select("user_id", "product_id").distinct().select(
-            (F.col("user_id") / block).cast("int").alias("users"),
-            (F.col("product_id") / block).cast("int").alias("products"),
+            (F.col("user_id") / per_block["user"]).cast("int").alias("users"),
+            (F.col("product_id") / per_block["product"]).cast("int").alias("products"),
             "user_id",
             "product_id",
             F.lit(None).cast("array<float>").alias("features"),
         )
         rows = dealt("user", "product").union(dealt("product", "user")).union(known)
+        rows = rows.repartition(2 * blocks["user"] * blocks["product"], "users", "products")
         best = rows.groupBy("users", "products").applyInArrow(_best_of_block(k), "user_id int, product_id int, prediction double")
         order = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), "product_id")
         ranked = best.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
@@ -130,33 +134,70 @@ class FactorModel:
         return out.select("user_id", "product_id", pred.alias("prediction"))
 
 
-def _best_of_block(k: int):
-    """Function that picks each user's ``k`` best products among the users and products of one group."""
+def _best_of_block(k: int, users_at_once: int = 256, products_at_once: int = 1024):
+    """Function that picks each user's ``k`` best products among the users and products of one group.
+
+    A prediction is at most the product of both factors' lengths. Products are therefore searched from the
+    longest factor to the shortest, and a user is done when no later product can reach the ``k`` found.
+    """
 
     def best(rows: pa.Table) -> pa.Table:
         user, product = (rows.column(c).to_numpy() for c in ("user_id", "product_id"))
         is_user, is_product = np.isnan(product), np.isnan(user)
 
-        def side(mask: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def side(mask: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             chosen = np.flatnonzero(mask)[np.argsort(ids[mask])]
             features = rows.column("features").take(pa.array(chosen)).combine_chunks().flatten().to_numpy()
-            return ids[chosen].astype(np.int32), features.astype(np.float64).reshape(len(chosen), -1)
-
-        (users, user_factors), (products, product_factors) = side(is_user, user), side(is_product, product)
-        if not len(users) or not len(products):
-            return pa.table({"user_id": pa.array([], pa.int32()), "product_id": pa.array([], pa.int32()), "prediction": pa.array([], pa.float64())})
-        scores = user_factors @ product_factors.T
-        rated = ~is_user & ~is_product
-        scores[np.searchsorted(users, user[rated]), np.searchsorted(products, product[rated])] = -np.inf
-        if k < len(products):
-            least = np.partition(scores, len(products) - k, axis=1)[:, len(products) - k, None]
-            above, equal = scores > least, scores == least
-            # of equal predictions the first products stay
-            chosen = above | (equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True)))
-        else:
-            chosen = np.ones(scores.shape, bool)
-        i, j = np.nonzero(chosen & np.isfinite(scores))
-        return pa.table({"user_id": users[i], "product_id": products[j], "prediction": scores[i, j]})
+            features = features.astype(np.float64).reshape(len(chosen), -1)
+            return ids[chosen].astype(np.int32), features, np.sqrt((features**2).sum(axis=1))
+
+        (users, user_factors, user_norms), (products, product_factors, norms) = side(is_user, user), side(is_product, product)
+        found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0))]
+        if len(users) and len(products):
+            longest = np.argsort(-norms, kind="stable")
+            place = np.argsort(longest)
+            rated = ~is_user & ~is_product
+            known = np.searchsorted(users, user[rated]), place[np.searchsorted(products, product[rated])]
+            by_user = np.argsort(known[0], kind="stable")
+            known = known[0][by_user], known[1][by_user]
+            products, product_factors, norms = products[longest], product_factors[longest], norms[longest]
+            for start in range(0, len(users), users_at_once):
+                part = slice(start, start + users_at_once)
+                a, b = np.searchsorted(known[0], (start, start + users_at_once))
+                of, product_at, score = search(
+                    user_factors[part], user_norms[part], products, product_factors, norms, known[0][a:b] - start, known[1][a:b]
+                )
+                found.append((users[part][of], products[product_at], score))
+        columns = map(np.concatenate, zip(*found, strict=True))
+        return pa.table(dict(zip(("user_id", "product_id", "prediction"), columns, strict=True)))
+
+    def search(user_factors, user_norms, products, product_factors, norms, rated_by, rated_at):
+        """``(user, product, prediction)`` of the best products, by their places in the arrays given."""
+        of, at, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        least = np.full(len(user_norms), -np.inf)  # of each user's k best so far
+        for start in range(0, len(products), products_at_once):
+            room = user_norms * norms[start] * 1e-12
+            active = np.flatnonzero(user_norms * norms[start] + room >= least)
+            if not len(active):
+                break
+            scores = user_factors[active] @ product_factors[start : start + products_at_once].T
+            row = np.full(len(user_norms), -1)
+            row[active] = np.arange(len(active))
+            here = (rated_at >= start) & (rated_at < start + products_at_once) & (row[rated_by] >= 0)
+            scores[row[rated_by[here]], rated_at[here] - start] = -np.inf
+            bar = least[active]
+            if start == 0 and k < scores.shape[1]:
+                bar = np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k]
+            i, j = np.nonzero((scores >= (bar - room[active])[:, None]) & (scores > -np.inf))
+            i, j = active[i], j + start
+            of, at = np.append(of, i), np.append(at, j)
+            score = np.append(score, np.einsum("ij,ij->i", user_factors[i], product_factors[j]))
+            order = np.lexsort((products[at], -score, of))
+            of, at, score = of[order], at[order], score[order]
+            rank = np.arange(len(of)) - np.searchsorted(of, of)
+            of, at, score, rank = (x[rank < k] for x in (of, at, score, rank))
+            least[of[rank == k - 1]] = score[rank == k - 1]
+        return of, at, score
 
     return best
 

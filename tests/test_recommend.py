@@ -44,6 +44,25 @@ def test_equal_predictions_are_ranked_by_product():
     assert sorted(best.column("product_id").to_pylist()) == [3, 4, 6]
 
 
+def test_search_in_small_steps_finds_the_best_of_all_products():
+    import pyarrow as pa
+
+    # invented factors: 9 users, 60 products of very different lengths, every third pair rated
+    rng = np.random.default_rng(3)
+    users = rng.normal(size=(9, 4)).astype(np.float32)
+    products = (rng.normal(size=(60, 4)) * rng.exponential(size=(60, 1))).astype(np.float32)
+    rated = [(u, p) for u in range(9) for p in range(60) if (u + p) % 3 == 0]
+    rows = [(u, None, f.tolist()) for u, f in enumerate(users)] + [(None, p, f.tolist()) for p, f in enumerate(products)]
+    columns = zip(("user_id", "product_id", "features"), zip(*rows, *((*pair, None) for pair in rated), strict=True), (pa.int32(), pa.int32(), pa.list_(pa.float32())), strict=True)
+    got = rc._best_of_block(5, users_at_once=4, products_at_once=7)(pa.table({name: pa.array(values, kind) for name, values, kind in columns}))
+    scores = users.astype(float) @ products.astype(float).T
+    scores[tuple(np.transpose(rated))] = -np.inf
+    want = {(u, int(p)) for u in range(9) for p in np.argsort(-scores[u])[:5]}
+    assert got.num_rows == len(want)
+    assert set(zip(got["user_id"].to_pylist(), got["product_id"].to_pylist(), strict=True)) == want
+    np.testing.assert_allclose(got["prediction"], scores[got["user_id"], got["product_id"]])
+
+
 def test_every_tenth_pair_is_held_out_with_all_its_rows(ratings):
     split = rc.hold_out_pairs(ratings)
     assert split.count() == ratings.count()

@@ -88,6 +88,9 @@ def test_skew_join_equals_plain_join(spark):
         a = sorted(skew_join(big, small, ["k"], how, fraction=0.1).collect())
         b = sorted(big.join(small, ["k"], how).collect())
         assert a == b
+        dealt = skew_join(big, small, ["k"], how, fraction=0.1, tasks=7)
+        assert sorted(dealt.collect()) == b
+        assert dealt.rdd.getNumPartitions() >= 7  # not merged by size
 
 
 def test_only_one_carriage_return_is_removed(spark):

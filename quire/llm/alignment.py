@@ -5,10 +5,10 @@ where tokens of both end are common cuts; the tokens between two of them form a
 tokens of a group are linked because they end together. How often an id pair is linked over all texts
 says which token of A best stands for a token of B, for example to carry over trained embeddings.
 
-Both tokenizers work on words with the space before them, so every distinct word is encoded and aligned
-once per task, and a text is put together from its words. Linked tokens end in the same bytes: one of
-the two is the end of the other. Two vocabularies therefore have at most as many pairs as their tokens
-have ends, about a million here, however large the corpus is, and the counts fit every task.
+Both tokenizers work on words with the space before them, so a word is encoded and aligned once while it
+is remembered, and a text is put together from its words. Linked tokens end in the same bytes: one of the
+two is the end of the other. Two vocabularies therefore have at most as many pairs as their tokens have
+ends, about a million here, however large the corpus is, and the counts fit every task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -154,27 +155,38 @@ def _ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class _Words:
-    """Remembers what words of the last texts look like in both vocabularies."""
+    """Remembers what words of the last texts look like in both vocabularies.
+
+    Words that were not used for a while are forgotten, frequent ones stay.
+    """
 
     def __init__(self, aligner: Aligner):
-        self.align, self.found, self.size = aligner.align, {}, 0
+        self.align, self.found, self.earlier, self.size = aligner.align, {}, {}, 0
 
     def look_up(self, words: list[str]) -> list[Aligned | None]:
-        if self.size > _KNOWN:
-            self.found, self.size = {}, 0
-        new = [word for word in set(words) if word not in self.found]
-        if new:
+        if self.size > _KNOWN // 2:
+            self.earlier, self.found, self.size = self.found, {}, 0
+        missing = [word for word in set(words) if word not in self.found]
+        if missing:
+            new = [word for word in missing if word not in self.earlier]
+            self.found.update((word, self.earlier[word]) for word in missing if word in self.earlier)
             self.found.update(zip(new, self.align(new), strict=True))
-            self.size += sum(map(len, new))
+            self.size += sum(map(len, missing))
         return [self.found[word] for word in words]
 
 
+@lru_cache(maxsize=1)
+def _known_words(bpe_file: str, piece_file: str) -> _Words:
+    """One memory of words for all tasks that a Python worker runs."""
+    return _Words(Aligner(bpe_file, piece_file))
+
+
 def _align_texts(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
     """``(doc_id, n_a, n_b, n_groups, groups, links)``; ``links`` holds the linked pairs as 64-bit numbers."""
     names = ["n_a", "n_b", "n_groups", "groups", "links"]
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(Aligner(bpe_file, piece_file))
+        words = _known_words(bpe_file, piece_file)
 
         def row(text: str | None) -> tuple[int, int, int, str, bytes]:
             sizes, texts, links = [0] * 3, [], []
@@ -230,10 +242,16 @@ def align(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
     @F.pandas_udf("n_best long, count_sum long")
     def weigh(links: pd.Series) -> pd.DataFrame:
         pairs, *values = shared.value
-        at = np.searchsorted(pairs, np.frombuffer(b"".join(links), np.int64))
-        ends = np.cumsum(links.map(len).to_numpy() // 8)
-        sums = (np.append(0, np.cumsum(v[at]))[np.append(0, ends)] for v in values)
-        return pd.DataFrame(dict(zip(("n_best", "count_sum"), map(np.diff, sums), strict=True)))
+
+        def sums(part: pd.Series) -> list[np.ndarray]:
+            at = np.searchsorted(pairs, np.frombuffer(b"".join(part), np.int64))
+            ends = np.append(0, np.cumsum(part.map(len).to_numpy() // 8))
+            return [np.diff(np.append(0, np.cumsum(v[at]))[ends]) for v in values]
+
+        # a few rows at a time: a batch may hold millions of links
+        parts = [sums(links.iloc[i : i + _ROWS]) for i in range(0, len(links), _ROWS)]
+        columns = map(np.concatenate, zip(*parts, strict=True)) if parts else [np.zeros(0, np.int64)] * 2
+        return pd.DataFrame(dict(zip(("n_best", "count_sum"), columns, strict=True)))
 
     weighed = aligned.withColumn("w", weigh("links"))
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "w.*", "groups")

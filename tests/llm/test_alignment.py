@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from quire.llm.alignment import Aligner, align, words_of
+from quire.llm.alignment import Aligner, _Words, align, words_of
 
 
 @pytest.fixture
@@ -66,6 +66,21 @@ def test_equals_whole_texts(spark, files):
     assert sum(map(bool, want.values())) > 100 and len(got) == len(texts)
 
 
+def test_frequent_words_are_remembered(monkeypatch):
+    monkeypatch.setattr("quire.llm.alignment._KNOWN", 100)
+    asked = []
+
+    class Counting:
+        def align(self, words):
+            asked.extend(words)
+            return [(1, 1, 1, word, b"") for word in words]
+
+    words = _Words(Counting())
+    for i in range(100):
+        assert [found[3] for found in words.look_up(["often", f"word{i}"])] == ["often", f"word{i}"]
+    assert asked.count("often") == 1 and len(words.found) + len(words.earlier) < 30
+
+
 def test_long_texts_are_cut_at_spaces(monkeypatch):
     monkeypatch.setattr("quire.llm.alignment._PIECE", 10)
     text = "one two  three\n four five sixsevenandeight nine"

@@ -113,3 +113,14 @@ def test_pages_are_dealt_by_the_size_of_their_text(spark):
     # 20 pages of 4 MB that compress to almost nothing, made up for the test
     pages = spark.range(20).selectExpr("'f' dump_file", "id byte_offset", "'t' title", "repeat('word ', 800000) raw_xml", "'' wikitext")
     assert dealt(pages).rdd.getNumPartitions() == 10
+
+
+def test_copies_are_dropped_in_tasks_of_bounded_text(spark):
+    from quire.operators.dedupe import drop_copies
+
+    # 20 records of 4 MB that compress to almost nothing, one of them twice, and two without a key; made up for the test
+    made = "if(id < 20, id, if(id < 21, 0, null)) byte_offset"
+    records = spark.range(23).selectExpr("concat('f', id % 2) dump_file", made, "repeat('word ', if(id < 21, 800000, 1)) raw_xml")
+    once = drop_copies(records, DOC, F.octet_length("raw_xml"))
+    assert once.rdd.getNumPartitions() == 11
+    assert sorted(r[0] for r in once.select(F.coalesce("byte_offset", F.lit(-1))).collect()) == [-1, -1, *range(20)]

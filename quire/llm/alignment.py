@@ -211,13 +211,22 @@ def _align_texts(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
     return texts.mapInArrow(aligned, "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary")
 
 
+def _count_pairs(links: pa.Array) -> list[np.ndarray]:
+    """Linked pairs and how often they occur in some rows; a pair may be listed once for every few rows.
+
+    Only those few rows' links are copied and sorted at a time: a batch may hold millions of them.
+    """
+    parts = (b"".join(links.slice(i, _ROWS).to_pylist()) for i in range(0, len(links), _ROWS))
+    counted = [np.unique(np.frombuffer(part, np.int64), return_counts=True) for part in parts]
+    return [*map(np.concatenate, zip(*counted, strict=True))]
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """``(pair, times)``: how often two ids end together in all texts; a pair is ``a * 2 ** 32 + b``."""
 
     def make():
         def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-            pairs = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
-            return pa.RecordBatch.from_arrays([*map(pa.array, np.unique(pairs, return_counts=True))], ["pair", "times"])
+            return pa.RecordBatch.from_arrays([*map(pa.array, _count_pairs(batch.column(0)))], ["pair", "times"])
 
         return convert
 

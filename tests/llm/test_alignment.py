@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from quire.llm.alignment import Aligner, _Words, align, words_of
+from quire.llm.alignment import Aligner, _count_pairs, _Words, align, words_of
 
 
 @pytest.fixture
@@ -93,3 +96,13 @@ def test_odd_rows_and_empty_table(odd, files):
     assert got[1].groups == got[2].groups == "" and got[3].groups == got[4].groups != ""
     assert got[6].n_groups > 0 and got[None].n_links > 0
     assert align(odd.limit(0), *files).collect() == []
+
+
+def test_counting_pairs_needs_less_memory_than_the_links():
+    links = pa.array([np.arange(512).tobytes()] * 8192, pa.binary())
+    tracemalloc.start()
+    pairs, times = _count_pairs(links)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < links.nbytes / 4
+    assert np.bincount(pairs, times).tolist() == [8192] * 512

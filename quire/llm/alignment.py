@@ -17,7 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,7 @@ _BREAK = re.compile(r"(?<=\S) (?=\S)")
 _PIECE = 1 << 20  # characters split at a time, which bounds memory for long texts
 _ROWS = 256  # rows returned at a time
 _KNOWN = 1 << 21  # characters of the words that are remembered
+_AHEAD = 1 << 18  # characters of texts whose words are looked up together
 _AT_ONCE = 4096  # new words encoded at a time
 
 Aligned = tuple[int, int, int, str, bytes]  # ids in A and in B, groups, groups as text, pairs of linked ids
@@ -100,16 +101,13 @@ class Aligner:
     def _together(self, words: list[str]) -> list[Aligned] | None:
         text = " " + " ".join(words)
         data = text.encode()
-        a, pieces = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
-        a_ids, b_ids = a.ids, [p.id for p in pieces]
+        a_ids = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        b_ids = self.b.encode(text[1:], out_type=int)  # B adds the first space itself
         if not b"".join([self.a_bytes[i] for i in a_ids]) == b"".join([self.b_bytes[i] for i in b_ids]) == data:
             return None
+        # the tokens' bytes are those of the text, so their sizes add up to the places where they end
         a_ids, b_ids = np.array(a_ids), np.array(b_ids)
-        # A's spans count characters; B's count the bytes after the first space, which B adds itself
-        a_spans = _char_offsets(text, len(data))[_pairs(a.offsets)]
-        b_spans = _pairs([(p.begin, p.end) for p in pieces]) + 1
-        b_spans[0, 0] = 0
-        a_ends, b_ends = _ends(a_spans, self.a_sizes[a_ids]), _ends(b_spans, self.b_sizes[b_ids])
+        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
         stops = np.cumsum([len(word.encode()) + 1 for word in words])
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         if not np.isin(stops, cuts, assume_unique=True).all():
@@ -133,27 +131,6 @@ class Aligner:
         return [*zip(*sizes, n_groups, texts, pairs, strict=True)]
 
 
-def _pairs(spans: list[tuple[int, int]]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2)
-
-
-def _char_offsets(text: str, n_bytes: int) -> np.ndarray:
-    """Where every character starts in UTF-8, and where the last one ends."""
-    if n_bytes == len(text):
-        return np.arange(n_bytes + 1)
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    return np.append(0, np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)))
-
-
-def _ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Byte offsets where tokens end.
-
-    A span as long as its token's bytes is exact. Tokens that share a character have that character's
-    span, or an empty one; their ends follow from the bytes they decode to.
-    """
-    return np.where(spans[:, 1] - spans[:, 0] == sizes, spans[:, 1], np.cumsum(sizes))
-
-
 class _Words:
     """Remembers what words of the last texts look like in both vocabularies.
 
@@ -175,6 +152,20 @@ class _Words:
         return [self.found[word] for word in words]
 
 
+def word_lists(texts: list[str | None]) -> Iterator[list[tuple[int, list[str]]]]:
+    """``(place of the text, words)`` of several short texts at a time, or of a part of a long one."""
+    held, size = [], 0
+    for i, text in enumerate(texts):
+        for part in words_of(text) if text else ():
+            held.append((i, part))
+            size += min(len(text), _PIECE)
+            if size >= _AHEAD:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
 @lru_cache(maxsize=1)
 def _known_words(bpe_file: str, piece_file: str) -> _Words:
     """One memory of words for all tasks that a Python worker runs."""
@@ -188,22 +179,27 @@ def _align_texts(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _known_words(bpe_file, piece_file)
 
-        def row(text: str | None) -> tuple[int, int, int, str, bytes]:
-            sizes, texts, links = [0] * 3, [], []
-            for part in words_of(text) if text else ():
-                found = words.look_up(part)
-                if None in found:
-                    return 0, 0, 0, "", b""
-                *columns, groups, pairs = zip(*found, strict=True)
-                sizes = [size + sum(column) for size, column in zip(sizes, columns, strict=True)]
-                texts.append(";".join(groups))
-                links.append(b"".join(pairs))
-            return *sizes, ";".join(texts), b"".join(links)
+        def rows(texts: list[str | None]) -> list[tuple[int, int, int, str, bytes]]:
+            sizes, groups, links = ([make() for _ in texts] for make in (lambda: [0] * 3, list, list))
+            failed = set()
+            for held in word_lists(texts):
+                found = iter(words.look_up([*chain.from_iterable(part for _, part in held)]))
+                for i, part in held:
+                    mine = [*islice(found, len(part))]
+                    if None in mine:
+                        failed.add(i)
+                    if i not in failed:
+                        *columns, shown, pairs = zip(*mine, strict=True)
+                        sizes[i] = [size + sum(column) for size, column in zip(sizes[i], columns, strict=True)]
+                        groups[i].append(";".join(shown))
+                        links[i].append(b"".join(pairs))
+            made = zip(sizes, groups, links, strict=True)
+            return [(0, 0, 0, "", b"") if i in failed else (*n, ";".join(g), b"".join(k)) for i, (n, g, k) in enumerate(made)]
 
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 ids, texts = batch.slice(start, _ROWS).columns
-                columns = zip(*(row(t.as_py()) for t in texts), strict=True)
+                columns = zip(*rows(texts.to_pylist()), strict=True)
                 made = [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string(), pa.binary()], strict=True)]
                 yield pa.RecordBatch.from_arrays([ids, *made], ["doc_id", *names])
 
@@ -225,6 +221,8 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """``(pair, times)``: how often two ids end together in all texts; a pair is ``a * 2 ** 32 + b``."""
 
     def make():
+        _known_words.cache_clear()  # all texts are aligned: a worker needs that memory for their links
+
         def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([*map(pa.array, _count_pairs(batch.column(0)))], ["pair", "times"])
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quire.llm.alignment import Aligner, _count_pairs, _Words, align, words_of
+from quire.llm.alignment import Aligner, _count_pairs, _Words, align, word_lists, words_of
 
 
 @pytest.fixture
@@ -91,6 +91,15 @@ def test_long_texts_are_cut_at_spaces(monkeypatch):
     assert len(parts) > 2 and " ".join(w for p in parts for w in p) == text
 
 
+def test_words_of_short_texts_are_looked_up_together(monkeypatch):
+    assert list(word_lists(["a b", None, "", "c"])) == [[(0, ["a", "b"]), (3, ["c"])]]
+    monkeypatch.setattr("quire.llm.alignment._PIECE", 10)
+    monkeypatch.setattr("quire.llm.alignment._AHEAD", 15)
+    held = list(word_lists(["one", "two three four five six", "seven"]))
+    assert [sum(len(" ".join(part)) for _, part in h) < 30 for h in held] == [True] * len(held) and len(held) > 1
+    assert " ".join(w for h in held for i, part in h if i == 1 for w in part) == "two three four five six"
+
+
 def test_odd_rows_and_empty_table(odd, files):
     got = {r.doc_id: r for r in align(odd, *files).collect()}
     assert got[1].groups == got[2].groups == "" and got[3].groups == got[4].groups != ""

@@ -20,7 +20,6 @@ from functools import lru_cache
 from itertools import chain, islice, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -243,22 +242,26 @@ def align(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
     _align_texts(docs, bpe_file, piece_file).write.option("compression", "zstd").parquet(path)
     aligned = spark.read.parquet(path)
     best = F.col("times") == F.max("times").over(Window.partitionBy(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))))
-    counts = pair_counts(aligned).withColumn("best", best.cast("long")).toPandas().sort_values("pair")
+    counts = pair_counts(aligned).withColumn("best", best.cast("long")).toArrow().sort_by("pair")
     shared = spark.sparkContext.broadcast([counts[c].to_numpy() for c in ("pair", "best", "times")])
 
-    @F.pandas_udf("n_best long, count_sum long")
-    def weigh(links: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("n_best long, count_sum long")
+    def weigh(links: pa.Array) -> pa.Array:
         pairs, *values = shared.value
 
-        def sums(part: pd.Series) -> list[np.ndarray]:
-            at = np.searchsorted(pairs, np.frombuffer(b"".join(part), np.int64))
-            ends = np.append(0, np.cumsum(part.map(len).to_numpy() // 8))
+        def sums(part: pa.Array) -> list[np.ndarray]:
+            # the links of all rows lie side by side in one buffer, which is read where it is
+            part = part.cast(pa.large_binary())
+            starts = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
+            size = int(starts[-1] - starts[0]) // 8
+            at = np.searchsorted(pairs, np.frombuffer(part.buffers()[2], np.int64, size, int(starts[0])) if size else [])
+            ends = (starts - starts[0]) // 8
             return [np.diff(np.append(0, np.cumsum(v[at]))[ends]) for v in values]
 
         # a few rows at a time: a batch may hold millions of links
-        parts = [sums(links.iloc[i : i + _ROWS]) for i in range(0, len(links), _ROWS)]
+        parts = [sums(links.slice(i, _ROWS)) for i in range(0, len(links), _ROWS)]
         columns = map(np.concatenate, zip(*parts, strict=True)) if parts else [np.zeros(0, np.int64)] * 2
-        return pd.DataFrame(dict(zip(("n_best", "count_sum"), columns, strict=True)))
+        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["n_best", "count_sum"])
 
     weighed = aligned.withColumn("w", weigh("links"))
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "w.*", "groups")
